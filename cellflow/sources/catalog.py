@@ -6,6 +6,7 @@ Input tables live as one Parquet dataset per table under a folder:
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -72,3 +73,26 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     base = shared_dir(spark)
     return f"{base}/{label}-{uuid.uuid4().hex}"
+
+
+def _local_file(path: str) -> str | None:
+    """The local path when ``path`` names a single local file, else None."""
+    local = path[len("file:") :] if path.startswith("file:") else path
+    if "://" in local:
+        return None
+    return local if os.path.isfile(local) else None
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """Read one input table as a file stream with a fixed schema.
+
+    A table stored as a folder of Parquet files is streamed file by file. A table
+    stored as one file is streamed from its folder through a file-name filter, as
+    Spark's file stream source needs a folder to watch.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    single = _local_file(path)
+    if single is not None:
+        return reader.option("pathGlobFilter", os.path.basename(single)).parquet(os.path.dirname(single))
+    return reader.parquet(path)
