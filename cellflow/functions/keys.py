@@ -18,7 +18,11 @@ KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Column names every target table holds before the task's own fields.
 RESERVED_COLUMNS = ("record_key", "partition_path", "rowKey")
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a wall-clock TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def key_ts(key: Column) -> Column:
@@ -60,7 +64,7 @@ def partition_path(key: Column, grain: str = "month") -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """An instant (TIMESTAMP) as its UTC wall clock (TIMESTAMP_NTZ), whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch_ntz())
 
 
 def wall_clock(instant: Column, zone: Column) -> Column:
@@ -76,4 +80,4 @@ def format_key(wall: Column) -> Column:
 
 def key_epoch_ms(ts_ntz: Column) -> Column:
     """Epoch milliseconds of a wall-clock time read as UTC."""
-    return F.timestamp_diff("MILLISECOND", EPOCH_NTZ, ts_ntz)
+    return F.timestamp_diff("MILLISECOND", epoch_ntz(), ts_ntz)

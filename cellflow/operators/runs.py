@@ -59,7 +59,7 @@ def task_run_summary(tasks: DataFrame, events: DataFrame) -> DataFrame:
 
 def stuck_runs(events: DataFrame, as_of: str = "2025-01-01 00:00:00", limit_hours: int = 24) -> DataFrame:
     """Runs still in state 1 more than ``limit_hours`` after they started, as of a UTC wall clock."""
-    as_of_us = F.timestamp_diff("MICROSECOND", K.EPOCH_NTZ, F.lit(as_of).cast("timestamp_ntz"))
+    as_of_us = F.timestamp_diff("MICROSECOND", K.epoch_ntz(), F.lit(as_of).cast("timestamp_ntz"))
     age_us = as_of_us - F.unix_micros(F.col("execute_time"))
     hour_us = 3600 * 1_000_000
     return (

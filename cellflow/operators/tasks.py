@@ -32,7 +32,7 @@ def bound_wall_clock(instant: Column, zone: Column) -> Column:
     Whole seconds are taken from the epoch value before shifting, so the
     result never depends on the session time zone.
     """
-    utc = F.timestamp_add("SECOND", F.unix_seconds(instant), K.EPOCH_NTZ)
+    utc = F.timestamp_add("SECOND", F.unix_seconds(instant), K.epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.coalesce(zone, F.lit("UTC")), utc)
 
 
@@ -362,3 +362,69 @@ def unknown_source_tables(tasks: DataFrame, catalog: DataFrame, cells: DataFrame
     return t.join(declared, "source_table", "left").select(
         "task_id", "source_table", F.coalesce(F.col("declared"), F.lit(False)).alias("declared")
     )
+
+
+def _halving_path(length: Column, offset: Column, depth: int) -> Column:
+    """Nodes (lo, hi) of the halving tree over [0, length) that hold ``offset``, root first.
+
+    A node [lo, hi) splits at lo + floor((hi - lo) / 2); the path follows the
+    half holding ``offset`` for ``depth`` levels, built with native array functions.
+    """
+    root = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), length.cast("bigint").alias("hi")))
+
+    def step(acc, _):
+        last = F.element_at(acc, -1)
+        mid = last["lo"] + F.floor((last["hi"] - last["lo"]) / 2).cast("bigint")
+        nxt = F.when(offset < mid, F.struct(last["lo"].alias("lo"), mid.alias("hi"))).otherwise(
+            F.struct(mid.alias("lo"), last["hi"].alias("hi"))
+        )
+        return F.concat(acc, F.array(nxt))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), root, step)
+
+
+def adaptive_slices(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, max_rows: int = 5000) -> DataFrame:
+    """Split each task's [S, E) by repeated halving until no slice holds more than ``max_rows`` rows.
+
+    A slice with more rows than ``max_rows`` that spans more than one second is
+    cut at start + floor(seconds / 2). Row counts only shrink going down the
+    halving tree, so the final slices are the children of split slices that do
+    not split themselves (or the whole range when it does not split). Every key
+    is expanded into its path down the tree, nodes are counted in one
+    aggregation, and the split nodes give the final slices, empty ones included.
+    """
+    b = with_bounds(tasks).where(F.col("S") < F.col("E"))
+    length = F.timestamp_diff("SECOND", F.col("S"), F.col("E"))
+    spans = b.select("task_id", "S", length.alias("length"))
+    # Deep enough for ranges of up to 2**40 seconds; a path stops splitting at one second.
+    depth = 40
+    keys = selected_task_keys(tasks, fields, decoded).where("is_valid").join(spans, "task_id")
+    offset = F.timestamp_diff("SECOND", F.col("S"), K.key_ts(F.col("row_key")))
+    nodes = keys.select(
+        "task_id", F.explode(_halving_path(F.col("length"), offset, depth)).alias("n")
+    ).where(F.col("n.hi") > F.col("n.lo"))
+    counts = nodes.groupBy("task_id", F.col("n.lo").alias("lo"), F.col("n.hi").alias("hi")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    split = counts.where((F.col("rows") > max_rows) & (F.col("hi") - F.col("lo") > 1))
+    mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("bigint")
+    children = split.select(
+        "task_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("lo").alias("lo"), mid.alias("hi")),
+                F.struct(mid.alias("lo"), F.col("hi").alias("hi")),
+            )
+        ).alias("c"),
+    ).select("task_id", "c.lo", "c.hi")
+    roots = spans.select("task_id", F.lit(0).cast("bigint").alias("lo"), F.col("length").cast("bigint").alias("hi"))
+    candidates = roots.unionByName(children).join(split.select("task_id", "lo", "hi"), ["task_id", "lo", "hi"], "left_anti")
+    final = candidates.join(counts, ["task_id", "lo", "hi"], "left").join(spans.select("task_id", "S"), "task_id")
+    w = Window.partitionBy("task_id").orderBy("lo")
+    return final.select(
+        "task_id",
+        (F.row_number().over(w) - 1).cast("int").alias("slice_id"),
+        F.timestamp_add("SECOND", F.col("lo"), F.col("S")).alias("slice_start"),
+        F.timestamp_add("SECOND", F.col("hi"), F.col("S")).alias("slice_end"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+    )
