@@ -21,8 +21,8 @@ def bad_keys_by_defect(spark: SparkSession, tables_dir: str) -> DataFrame:
 BAD_KEYS_BY_DEFECT_SQL = f"""
 WITH c AS (SELECT DISTINCT source_table, row_key, family, qualifier, version FROM cell_dump),
 r AS (SELECT *, CASE WHEN try(decode(row_key)) IS NULL THEN 'not_utf8'
-                     WHEN NOT regexp_full_match(decode(row_key), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN 'bad_shape'
-                     WHEN try_strptime(decode(row_key), '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_value' END AS reason FROM c)
+                     WHEN NOT regexp_full_match(try(decode(row_key)), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN 'bad_shape'
+                     WHEN try_strptime(try(decode(row_key)), '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_value' END AS reason FROM c)
 SELECT source_table, reason, count(DISTINCT row_key) AS bad_keys, count(*) AS bad_cells
 FROM r WHERE reason IS NOT NULL GROUP BY ALL
 """
