@@ -164,7 +164,7 @@ def keys_in_ranges(keyed: DataFrame, ranges: DataFrame, on=("source_table",)) ->
     """
     on = list(on)
     prefix = F.substring(F.col("k"), 1, 10)
-    day_ok = prefix.rlike(DAY_SHAPE + "$") & F.to_date(prefix, "yyyy-MM-dd").isNotNull()
+    day_ok = prefix.rlike(DAY_SHAPE + "$") & F.try_to_date(prefix, "yyyy-MM-dd").isNotNull()
     year_ok = F.col("k").rlike(YEAR_SHAPE)
     tagged = keyed.withColumn(
         "_tier", F.when(day_ok, F.lit(0)).when(year_ok, F.lit(1)).otherwise(F.lit(2))
@@ -263,25 +263,30 @@ def overshoot_rows(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, hour
 def task_range_overlaps(tasks: DataFrame) -> DataFrame:
     """Pairs of tasks on the same source and target whose non-empty ranges share an instant.
 
-    Tasks are paired only within (source, target) and only through the days
-    their ranges cover, so a busy target is not squared.
+    Of two overlapping ranges, the one starting later (ties by task id) starts
+    on a day the other covers. Each task is therefore joined at its own start
+    day against the tasks spread over the days they cover, within (source,
+    target): every overlapping pair meets exactly once, and a busy target is
+    never paired with itself wholesale.
     """
     t = tasks.where(F.col("range_start") < F.col("range_end")).select(
         "task_id", "source_table", "target_datasource", "target_table", "range_start", "range_end"
     )
     days = F.sequence(F.to_date(F.col("range_start")), F.to_date(F.col("range_end")), F.expr("INTERVAL 1 DAY"))
-    spread = t.select("*", F.explode(days).alias("_day"))
-    a = spread.alias("a")
-    b = spread.alias("b")
+    spread = t.select("*", F.explode(days).alias("_day")).alias("y")
+    starts = t.select("*", F.to_date(F.col("range_start")).alias("_day")).alias("x")
     keys = ["source_table", "target_datasource", "target_table", "_day"]
-    cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a.task_id") < F.col("b.task_id")]
-    pairs = a.join(b, cond).select(
-        F.col("a.task_id").alias("task_a"),
-        F.col("b.task_id").alias("task_b"),
-        F.greatest("a.range_start", "b.range_start").alias("overlap_start"),
-        F.least("a.range_end", "b.range_end").alias("overlap_end"),
+    later = (F.col("x.range_start") > F.col("y.range_start")) | (
+        (F.col("x.range_start") == F.col("y.range_start")) & (F.col("x.task_id") > F.col("y.task_id"))
+    )
+    cond = [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys] + [later, F.col("x.range_start") < F.col("y.range_end")]
+    pairs = starts.join(spread, cond)
+    return pairs.select(
+        F.least("x.task_id", "y.task_id").alias("task_a"),
+        F.greatest("x.task_id", "y.task_id").alias("task_b"),
+        F.col("x.range_start").alias("overlap_start"),
+        F.least("x.range_end", "y.range_end").alias("overlap_end"),
     )
-    return pairs.where(F.col("overlap_start") < F.col("overlap_end")).distinct()
 
 
 def creation_order() -> Window:

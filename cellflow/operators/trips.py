@@ -74,8 +74,8 @@ def trip_moves(feed: DataFrame) -> DataFrame:
 
 def late_arrivals(feed: DataFrame, min_days: int = 2) -> DataFrame:
     """Feed rows whose commit day is at least ``min_days`` after their trip day."""
-    arrived = F.to_date(F.substring("commit_time", 1, 8), "yyyyMMdd")
-    trip_day = F.to_date("partition_path", "yyyy/MM/dd")
+    arrived = F.try_to_date(F.substring("commit_time", 1, 8), "yyyyMMdd")
+    trip_day = F.try_to_date(F.col("partition_path"), "yyyy/MM/dd")
     lag = F.date_diff(arrived, trip_day)
     return feed.select("feed_offset", "uuid", "partition_path", lag.cast("int").alias("lag_days")).where(
         F.col("lag_days") >= min_days

@@ -172,7 +172,8 @@ def upsert(
     partition_by: Partitioning = "partition_path",
     order: Sequence[str] | None = None,
     schema: StructType | None = None,
-) -> int:
+    unique_batch: bool = False,
+) -> None:
     """Apply ``batch`` to the keyed table at ``path``, rewriting only touched partitions.
 
     Identity is (partition, key). Without ``order`` the batch must hold each key
@@ -181,7 +182,8 @@ def upsert(
     so a replayed or late batch never overwrites newer rows. Keys the batch lacks
     stay as they are; nothing is deleted. A missing table is created. A batch
     with other columns, or with a repeated key when no order is given, is refused
-    before anything is written. Returns the number of partitions rewritten.
+    before anything is written; ``unique_batch`` skips that key check for a
+    batch unique by construction.
     """
     spark = _spark(batch)
     keys = list(keys)
@@ -193,23 +195,26 @@ def upsert(
     batch = batch.select(*target_schema.fieldNames())
     if order is not None:
         batch = latest_by(batch, identity, order)
+    check_keys = order is None and not unique_batch
+
+    if existing is None and not check_keys:
+        write_partitioned(batch, path, parts, keys)
+        return
 
     staging = new_work_dir(spark, "upsert-staging")
     batch.write.parquet(staging)
     staged_batch = spark.read.schema(target_schema).parquet(staging)
-    if order is None and staged_batch.groupBy(*identity).count().where(F.col("count") > 1).limit(1).count():
+    if check_keys and staged_batch.groupBy(*identity).count().where(F.col("count") > 1).limit(1).count():
         remove_own_folder(spark, staging)
         raise ValueError(f"batch for {path} holds a key more than once")
-    touched = touched_values(staged_batch, parts)
-    if not touched:
-        remove_own_folder(spark, staging)
-        if existing is None:
-            ensure_table(spark, path, target_schema, parts)
-        return 0
     if existing is None:
         write_partitioned(staged_batch, path, parts, keys)
         remove_own_folder(spark, staging)
-        return len(touched)
+        return
+    touched = touched_values(staged_batch, parts)
+    if not touched:
+        remove_own_folder(spark, staging)
+        return
 
     stored = read_keyed(spark, path, target_schema).where(_in_partitions(parts, touched))
     if order is None:
@@ -227,7 +232,6 @@ def upsert(
     )
     remove_own_folder(spark, staging)
     remove_own_folder(spark, merged_dir)
-    return len(touched)
 
 
 def read_keyed_plain(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
