@@ -369,11 +369,12 @@ def unknown_source_tables(tasks: DataFrame, catalog: DataFrame, cells: DataFrame
     )
 
 
-def _halving_path(length: Column, offset: Column, depth: int) -> Column:
+def _halving_path(length: Column, offset: Column, depth: int, leaf: int) -> Column:
     """Nodes (lo, hi) of the halving tree over [0, length) that hold ``offset``, root first.
 
     A node [lo, hi) splits at lo + floor((hi - lo) / 2); the path follows the
-    half holding ``offset`` for ``depth`` levels, built with native array functions.
+    half holding ``offset`` for at most ``depth`` levels and stops below a node
+    no longer than ``leaf`` seconds, built with native array functions.
     """
     root = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), length.cast("bigint").alias("hi")))
 
@@ -383,7 +384,7 @@ def _halving_path(length: Column, offset: Column, depth: int) -> Column:
         nxt = F.when(offset < mid, F.struct(last["lo"].alias("lo"), mid.alias("hi"))).otherwise(
             F.struct(mid.alias("lo"), last["hi"].alias("hi"))
         )
-        return F.concat(acc, F.array(nxt))
+        return F.when(last["hi"] - last["lo"] > leaf, F.concat(acc, F.array(nxt))).otherwise(acc)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), root, step)
 
@@ -397,6 +398,8 @@ def adaptive_slices(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, max
     not split themselves (or the whole range when it does not split). Every key
     is expanded into its path down the tree, nodes are counted in one
     aggregation, and the split nodes give the final slices, empty ones included.
+    Keys are distinct seconds, so a slice no longer than ``max_rows`` seconds
+    never splits and paths stop there: about log2(range / max_rows) nodes a key.
     """
     b = with_bounds(tasks).where(F.col("S") < F.col("E"))
     length = F.timestamp_diff("SECOND", F.col("S"), F.col("E"))
@@ -406,7 +409,7 @@ def adaptive_slices(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, max
     keys = selected_task_keys(tasks, fields, decoded).where("is_valid").join(spans, "task_id")
     offset = F.timestamp_diff("SECOND", F.col("S"), K.key_ts(F.col("row_key")))
     nodes = keys.select(
-        "task_id", F.explode(_halving_path(F.col("length"), offset, depth)).alias("n")
+        "task_id", F.explode(_halving_path(F.col("length"), offset, depth, max(max_rows, 1))).alias("n")
     ).where(F.col("n.hi") > F.col("n.lo"))
     counts = nodes.groupBy("task_id", F.col("n.lo").alias("lo"), F.col("n.hi").alias("hi")).agg(
         F.count(F.lit(1)).alias("rows")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cellflow.operators import cells as C
@@ -69,17 +71,18 @@ def _brute_halving(offsets, length, max_rows):
     return out
 
 
-def test_adaptive_slices_match_brute_force(spark):
+@pytest.mark.parametrize("max_rows", [50, 3, 1])
+def test_adaptive_slices_match_brute_force(spark, max_rows):
     start = dt.datetime(2024, 1, 1, tzinfo=UTC)
     end = dt.datetime(2024, 1, 1, 6, tzinfo=UTC)
     # Made-up series: a dense burst, a sparse tail and two keys in the same second region.
-    offsets = list(range(0, 600)) + list(range(7000, 7003)) + [21599]
+    offsets = list(range(0, 120)) + list(range(7000, 7003)) + [21599]
     keys = [(dt.datetime(2024, 1, 1) + dt.timedelta(seconds=o)).strftime("%Y-%m-%d %H:%M:%S") for o in offsets]
     keys += ["2024-01-01T00:00:05", "2024-01-01 05:00:00 "]
     cells = C.decode_cells(_cells(spark, keys))
     fields = spark.createDataFrame([(1, 1, 0, "m", "v")], FIELDS)
-    got = T.adaptive_slices(_task(spark, start, end), fields, cells, max_rows=50).orderBy("slice_id").collect()
-    want = _brute_halving(offsets, 6 * 3600, 50)
+    got = T.adaptive_slices(_task(spark, start, end), fields, cells, max_rows=max_rows).orderBy("slice_id").collect()
+    want = _brute_halving(offsets, 6 * 3600, max_rows)
     base = dt.datetime(2024, 1, 1)
     assert [(r.slice_start, r.slice_end, r.rows) for r in got] == [
         (base + dt.timedelta(seconds=lo), base + dt.timedelta(seconds=hi), n) for lo, hi, n in want
