@@ -164,19 +164,20 @@ def keys_in_ranges(keyed: DataFrame, ranges: DataFrame, on=("source_table",)) ->
     """
     on = list(on)
     prefix = F.substring(F.col("k"), 1, 10)
-    day_ok = prefix.rlike(DAY_SHAPE + "$") & F.try_to_date(prefix, "yyyy-MM-dd").isNotNull()
+    day_ok = prefix.rlike(DAY_SHAPE + "$") & prefix.try_cast("date").isNotNull()
     year_ok = F.col("k").rlike(YEAR_SHAPE)
-    tagged = keyed.withColumn(
-        "_tier", F.when(day_ok, F.lit(0)).when(year_ok, F.lit(1)).otherwise(F.lit(2))
-    ).withColumn("_bucket", F.when(F.col("_tier") == 0, prefix).when(F.col("_tier") == 1, F.substring("k", 1, 4)))
+    tier = F.when(day_ok, F.lit(0)).when(year_ok, F.lit(1)).otherwise(F.lit(2))
+    tagged = keyed.withColumn("_tier", tier).withColumn(
+        "_bucket",
+        F.when(F.col("_tier") == 0, prefix).when(F.col("_tier") == 1, F.substring("k", 1, 4)).otherwise(F.lit("")),
+    )
     r = ranges.where(F.col("lo") < F.col("hi"))
     days = r.select(*r.columns, F.lit(0).alias("_tier"), F.explode(_day_strings(F.col("lo"), F.col("hi"))).alias("_bucket"))
     years = r.select(*r.columns, F.lit(1).alias("_tier"), F.explode(_year_strings(F.col("lo"), F.col("hi"))).alias("_bucket"))
+    rest = r.select(*r.columns, F.lit(2).alias("_tier"), F.lit("").alias("_bucket"))
     in_range = (F.col("k") >= F.col("lo")) & (F.col("k") < F.col("hi"))
-    bucketed = tagged.where(F.col("_tier") < 2).join(days.unionByName(years), [*on, "_tier", "_bucket"]).where(in_range)
-    rest = tagged.where(F.col("_tier") == 2).join(r, on).where(in_range)
-    cols = [c for c in bucketed.columns if c not in ("_tier", "_bucket")]
-    return bucketed.select(*cols).unionByName(rest.select(*cols))
+    matched = tagged.join(days.unionByName(years).unionByName(rest), [*on, "_tier", "_bucket"]).where(in_range)
+    return matched.drop("_tier", "_bucket")
 
 
 def task_ranges(tasks: DataFrame, clamp: bool = True) -> DataFrame:

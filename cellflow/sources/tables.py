@@ -89,8 +89,15 @@ def _laid_out(rows: DataFrame, partition_by: Partitioning, sort_cols: Sequence[s
 
 
 def _write_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    marker = spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1)
-    marker.write.mode("overwrite").text(f"{path.rstrip('/')}/{SCHEMA_FOLDER}")
+    """Write the declared schema as one JSON line under ``<path>/_schema/`` through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SCHEMA_FOLDER}/part-00000.txt")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray((schema.json() + "\n").encode("utf-8")))
+    finally:
+        out.close()
 
 
 def _check_columns(rows: DataFrame, schema: StructType, path: str) -> None:
