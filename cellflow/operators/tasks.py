@@ -370,12 +370,13 @@ def unknown_source_tables(tasks: DataFrame, catalog: DataFrame, cells: DataFrame
     )
 
 
-def _halving_path(length: Column, offset: Column, depth: int, leaf: int) -> Column:
+def _halving_path(length: Column, offset: Column, depth: Column, leaf: int) -> Column:
     """Nodes (lo, hi) of the halving tree over [0, length) that hold ``offset``, root first.
 
     A node [lo, hi) splits at lo + floor((hi - lo) / 2); the path follows the
     half holding ``offset`` for at most ``depth`` levels and stops below a node
     no longer than ``leaf`` seconds, built with native array functions.
+    ``depth`` should be about log2(length / leaf) + 1; extra levels cost time only.
     """
     root = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), length.cast("bigint").alias("hi")))
 
@@ -387,7 +388,7 @@ def _halving_path(length: Column, offset: Column, depth: int, leaf: int) -> Colu
         )
         return F.when(last["hi"] - last["lo"] > leaf, F.concat(acc, F.array(nxt))).otherwise(acc)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), root, step)
+    return F.aggregate(F.sequence(F.lit(1), depth), root, step)
 
 
 def adaptive_slices(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, max_rows: int = 5000) -> DataFrame:
@@ -405,12 +406,13 @@ def adaptive_slices(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, max
     b = with_bounds(tasks).where(F.col("S") < F.col("E"))
     length = F.timestamp_diff("SECOND", F.col("S"), F.col("E"))
     spans = b.select("task_id", "S", length.alias("length"))
-    # Deep enough for ranges of up to 2**40 seconds; a path stops splitting at one second.
-    depth = 40
+    leaf = max(max_rows, 1)
+    # Halving a range of L seconds reaches slices of at most `leaf` seconds within ceil(log2(L / leaf)) + 1 levels.
+    depth = F.greatest(F.lit(1), (F.ceil(F.log2(F.col("length") / F.lit(leaf))) + 1).cast("int"))
     keys = selected_task_keys(tasks, fields, decoded).where("is_valid").join(spans, "task_id")
     offset = F.timestamp_diff("SECOND", F.col("S"), K.key_ts(F.col("row_key")))
     nodes = keys.select(
-        "task_id", F.explode(_halving_path(F.col("length"), offset, depth, max(max_rows, 1))).alias("n")
+        "task_id", F.explode(_halving_path(F.col("length"), offset, depth, leaf)).alias("n")
     ).where(F.col("n.hi") > F.col("n.lo"))
     counts = nodes.groupBy("task_id", F.col("n.lo").alias("lo"), F.col("n.hi").alias("hi")).agg(
         F.count(F.lit(1)).alias("rows")
