@@ -51,6 +51,13 @@ def stuck(spark: SparkSession, tables_dir: str, as_of: str = STUCK_AS_OF, limit_
     return R.stuck_runs(read_table(spark, tables_dir, "run_events"), as_of, limit_hours)
 
 
+STUCK_SQL = f"""
+SELECT task_id, task_uuid, execute_time,
+  floor(date_diff('microsecond', execute_time, TIMESTAMPTZ '{STUCK_AS_OF}+00') / 3600000000)::BIGINT AS age_hours
+FROM {_LEDGER} WHERE execute_state = 1 AND execute_time < TIMESTAMPTZ '{STUCK_AS_OF}+00' - INTERVAL 24 HOUR
+"""
+
+
 def hidden_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs that logged a failure and later reported done."""
     return R.failed_then_done(read_table(spark, tables_dir, "run_events"))
