@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellflow.operators import runs as R
 from cellflow.plans import backfill as B
 from cellflow.plans import cell_jobs as CJ
+from cellflow.plans import duck as D
+from cellflow.plans import task_jobs as TJ
 from cellflow.sources.catalog import new_work_dir, read_cells, read_table
 from cellflow.sources.tables import read_keyed
 
@@ -107,6 +109,32 @@ def run_every_task(spark: SparkSession, tables_dir: str, root: str | None = None
     )
 
 
+# Per task: the text range of its keys, and the distinct decoded keys in it holding a selected cell.
+_PICKED = f"""(SELECT DISTINCT b.task_id, c.k, {D.valid_key('c.k')} AS is_valid
+FROM (SELECT task_id, source_table, strftime(S, '%Y-%m-%d %H:%M:%S') AS lo, strftime(E, '%Y-%m-%d %H:%M:%S') AS hi
+      FROM {TJ.TASK_BOUNDS_SQL}) b
+JOIN task_fields f ON f.task_id = b.task_id
+JOIN (SELECT DISTINCT source_table, {D.decode('row_key')} AS k, family, qualifier FROM cell_dump) c
+  ON c.source_table = b.source_table AND c.family = f.column_family AND c.qualifier = f.column_field
+WHERE c.k >= b.lo AND c.k < b.hi)"""
+
+RUN_EVERY_TASK_SQL = f"""
+WITH v AS ({TJ.FIELD_LIST_CHECKS_SQL}),
+l AS (SELECT t.task_id, t.target_datasource, t.target_table, t.created_at,
+        coalesce((SELECT list(column_field ORDER BY position, field_id) FROM task_fields f WHERE f.task_id = t.task_id), []) AS columns,
+        v.is_valid AND EXISTS (SELECT 1 FROM cell_dump d WHERE d.source_table = t.source_table) AS creating
+      FROM flow_tasks t JOIN v USING (task_id)),
+fixed AS (SELECT target_datasource, target_table, arg_min(columns, (created_at, task_id)) AS expected FROM l WHERE creating GROUP BY ALL),
+s AS (SELECT l.task_id, CASE WHEN l.creating AND l.columns = fixed.expected THEN 2 ELSE 3 END AS final_state
+      FROM l LEFT JOIN fixed USING (target_datasource, target_table)),
+p AS (SELECT task_id, count(*) FILTER (WHERE is_valid) AS w, count(*) FILTER (WHERE NOT is_valid) AS q FROM {_PICKED} GROUP BY task_id)
+SELECT s.task_id, s.final_state::INT AS final_state,
+  CASE WHEN s.final_state = 2 THEN coalesce(p.w, 0) ELSE 0 END::BIGINT AS rows_written,
+  CASE WHEN s.final_state = 2 THEN coalesce(p.q, 0) ELSE 0 END::BIGINT AS rows_quarantined
+FROM s LEFT JOIN p USING (task_id)
+"""
+
+
 def resume_unfinished(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rerun every task whose latest logged run did not finish as done."""
     base = root or new_work_dir(spark, "backfill-resume")

@@ -18,7 +18,7 @@ from cellflow.sources.catalog import read_cells, read_table
 
 # DuckDB building blocks: task bounds as wall clock in the task zone, and the
 # distinct valid decoded keys holding a cell each task selects.
-_BOUNDS = """(SELECT *, CASE WHEN S < E THEN ceil(date_diff('second', S, E) / 21600.0)::BIGINT ELSE 0 END AS n
+TASK_BOUNDS_SQL = """(SELECT *, CASE WHEN S < E THEN ceil(date_diff('second', S, E) / 21600.0)::BIGINT ELSE 0 END AS n
 FROM (SELECT task_id, source_table,
   date_trunc('second', timezone(coalesce(zone, 'UTC'), range_start)) AS S,
   date_trunc('second', timezone(coalesce(zone, 'UTC'), range_end)) AS E FROM flow_tasks))"""
@@ -29,7 +29,7 @@ JOIN flow_tasks t ON t.task_id = f.task_id AND t.source_table = c.source_table
 WHERE {D.valid_key('c.k')})"""
 _SLICES = f"""(SELECT task_id, i::INT AS slice_id, S + i * INTERVAL 6 HOUR AS slice_start,
   S + (i + 1) * INTERVAL 6 HOUR AS slice_end, least(S + (i + 1) * INTERVAL 6 HOUR, E) AS clamped_end
-FROM (SELECT *, unnest(range(n)) AS i FROM {_BOUNDS} WHERE n > 0))"""
+FROM (SELECT *, unnest(range(n)) AS i FROM {TASK_BOUNDS_SQL} WHERE n > 0))"""
 
 
 def _tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def range_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RANGE_KEYS_SQL = f"""
-SELECT task_id, strftime(S, '%Y-%m-%d %H:%M:%S') AS start_key, strftime(E, '%Y-%m-%d %H:%M:%S') AS end_key FROM {_BOUNDS}
+SELECT task_id, strftime(S, '%Y-%m-%d %H:%M:%S') AS start_key, strftime(E, '%Y-%m-%d %H:%M:%S') AS end_key FROM {TASK_BOUNDS_SQL}
 """
 
 
@@ -105,7 +105,7 @@ KEYS_BY_SLICE_SQL = f"""
 SELECT b.task_id, k.k AS row_key, floor(date_diff('second', b.S, k.key_ts) / 21600)::INT AS slice_id,
   b.S + floor(date_diff('second', b.S, k.key_ts) / 21600)::INT * INTERVAL 6 HOUR AS slice_start,
   b.S + (floor(date_diff('second', b.S, k.key_ts) / 21600)::INT + 1) * INTERVAL 6 HOUR AS slice_end
-FROM {_BOUNDS} b
+FROM {TASK_BOUNDS_SQL} b
 JOIN (SELECT DISTINCT source_table, {D.decode('row_key')} AS k, {D.key_ts(D.decode('row_key'))} AS key_ts FROM cell_dump) k
   ON k.source_table = b.source_table AND k.key_ts >= b.S AND k.key_ts < b.E
 """
@@ -131,7 +131,7 @@ def overshoot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 OVERSHOOT_SQL = f"""
 SELECT b.task_id, b.S + b.n * INTERVAL 6 HOUR AS unclamped_end, count(DISTINCT k.k) AS extra_rows
-FROM {_BOUNDS} b LEFT JOIN {_SELECTED} k
+FROM {TASK_BOUNDS_SQL} b LEFT JOIN {_SELECTED} k
   ON k.task_id = b.task_id AND k.key_ts >= b.E AND k.key_ts < b.S + b.n * INTERVAL 6 HOUR
 WHERE b.S < b.E GROUP BY b.task_id, b.S, b.n
 """
@@ -149,7 +149,7 @@ SELECT task_id, reason FROM (
     WHEN NOT EXISTS (SELECT 1 FROM cell_dump c WHERE c.source_table = b.source_table) THEN 'no_source'
     WHEN NOT EXISTS (SELECT 1 FROM task_fields f WHERE f.task_id = b.task_id) THEN 'no_fields'
     WHEN NOT EXISTS (SELECT 1 FROM {_SELECTED} k WHERE k.task_id = b.task_id AND k.key_ts >= b.S AND k.key_ts < b.E) THEN 'no_cells'
-  END AS reason FROM {_BOUNDS} b) WHERE reason IS NOT NULL
+  END AS reason FROM {TASK_BOUNDS_SQL} b) WHERE reason IS NOT NULL
 """
 
 
