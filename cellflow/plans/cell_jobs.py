@@ -207,6 +207,9 @@ def _extract_sql(source, fields, start, stop) -> str:
 
 EXTRACT_KILN_RANGE_SQL = _extract_sql(KILN, KILN_FIELDS, KILN_START, KILN_STOP)
 
+# The kiln fields over every key of the source, as a stream of the whole export leaves them.
+EXTRACT_KILN_ALL_SQL = _extract_sql(KILN, KILN_FIELDS, "", "\uffff")
+
 
 def record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake record key of each distinct valid row key."""

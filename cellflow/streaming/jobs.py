@@ -109,6 +109,13 @@ def stream_trip_table(spark: SparkSession, tables_dir: str, root: str | None = N
     return read_keyed(spark, path).select(*TR.TRIP_COLUMNS)
 
 
+# DuckDB statements of the final tables, over the whole input.
+STREAM_TRIP_TABLE_SQL = f"""
+SELECT DISTINCT ON (partition_path, uuid) {", ".join(TR.TRIP_COLUMNS)}
+FROM trip_feed ORDER BY partition_path, uuid, feed_offset DESC
+"""
+
+
 def count_trip_arrivals(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Running arrivals and last commit per (day, trip), kept by Spark's streaming state.
 
@@ -140,6 +147,12 @@ def stream_trip_counts(spark: SparkSession, tables_dir: str, root: str | None =
     )
 
 
+STREAM_TRIP_COUNTS_SQL = """
+SELECT partition_path, count(*) AS arrivals, count(DISTINCT uuid) AS distinct_trips, max(commit_time) AS last_commit
+FROM trip_feed GROUP BY partition_path
+"""
+
+
 # ---------------------------------------------------------------- run ledger
 
 
@@ -197,6 +210,9 @@ def stream_latest_cells(spark: SparkSession, tables_dir: str, root: str | None =
     return read_keyed(spark, path).select(*CELL_SCHEMA.fieldNames())
 
 
+STREAM_LATEST_CELLS_SQL = CJ.NEWEST_CELLS_SQL
+
+
 def bad_key_cells(batch: DataFrame) -> DataFrame:
     """Cells of a batch whose key is not a valid wall-clock second, with raw bytes and reason, once each."""
     text = decode_utf8(F.col("row_key"))
@@ -204,6 +220,15 @@ def bad_key_cells(batch: DataFrame) -> DataFrame:
     return marked.where(F.col("reason").isNotNull()).dropDuplicates(list(C.CELL_COORDINATE)).select(*QUARANTINE_COLUMNS)
 
 
+STREAM_QUARANTINE_SQL = f"""
+SELECT DISTINCT source_table, row_key, family, qualifier, version, cell_value, reason FROM (
+  SELECT *, CASE WHEN try(decode(row_key)) IS NULL THEN 'not_utf8'
+    WHEN NOT regexp_full_match(try(decode(row_key)), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN 'bad_shape'
+    WHEN try_strptime(try(decode(row_key)), '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_value' END AS reason
+  FROM cell_dump) WHERE reason IS NOT NULL
+"""
+
+
 def quarantine_batch(batch: DataFrame, path: str) -> None:
     upsert(
         bad_key_cells(batch),
