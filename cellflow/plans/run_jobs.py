@@ -118,12 +118,14 @@ JOIN (SELECT DISTINCT source_table, {D.decode('row_key')} AS k, family, qualifie
   ON c.source_table = b.source_table AND c.family = f.column_family AND c.qualifier = f.column_field
 WHERE c.k >= b.lo AND c.k < b.hi)"""
 
-RUN_EVERY_TASK_SQL = f"""
+def _run_tasks_sql(chosen: str) -> str:
+    """DuckDB statement of the run report for the tasks ``chosen`` selects from flow_tasks, run into empty targets."""
+    return f"""
 WITH v AS ({TJ.FIELD_LIST_CHECKS_SQL}),
 l AS (SELECT t.task_id, t.target_datasource, t.target_table, t.created_at,
         coalesce((SELECT list(column_field ORDER BY position, field_id) FROM task_fields f WHERE f.task_id = t.task_id), []) AS columns,
         v.is_valid AND EXISTS (SELECT 1 FROM cell_dump d WHERE d.source_table = t.source_table) AS creating
-      FROM flow_tasks t JOIN v USING (task_id)),
+      FROM ({chosen}) t JOIN v USING (task_id)),
 fixed AS (SELECT target_datasource, target_table, arg_min(columns, (created_at, task_id)) AS expected FROM l WHERE creating GROUP BY ALL),
 s AS (SELECT l.task_id, CASE WHEN l.creating AND l.columns = fixed.expected THEN 2 ELSE 3 END AS final_state
       FROM l LEFT JOIN fixed USING (target_datasource, target_table)),
@@ -135,6 +137,9 @@ FROM s LEFT JOIN p USING (task_id)
 """
 
 
+RUN_EVERY_TASK_SQL = _run_tasks_sql("SELECT * FROM flow_tasks")
+
+
 def resume_unfinished(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rerun every task whose latest logged run did not finish as done."""
     base = root or new_work_dir(spark, "backfill-resume")
@@ -150,3 +155,14 @@ def resume_unfinished(spark: SparkSession, tables_dir: str, root: str | None = N
 def ledger_of_root(spark: SparkSession, root: str) -> DataFrame:
     """The run ledger a backfill root holds: one row per run it logged."""
     return R.run_ledger(B.read_ledger(spark, root))
+
+
+# Latest run per task by (execute_time, task_uuid); tasks whose latest run is running or failed are rerun.
+_UNFINISHED = f"""(SELECT task_id, arg_max(execute_state, (execute_time, task_uuid)) AS previous_state
+FROM {_LEDGER} GROUP BY task_id)"""
+
+RESUME_UNFINISHED_SQL = f"""
+WITH u AS (SELECT * FROM {_UNFINISHED} WHERE previous_state IN (1, 3)),
+r AS ({_run_tasks_sql("SELECT * FROM flow_tasks WHERE task_id IN (SELECT task_id FROM u)")})
+SELECT r.task_id, u.previous_state::INT AS previous_state, r.final_state, r.rows_written FROM r JOIN u USING (task_id)
+"""
