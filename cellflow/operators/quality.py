@@ -126,20 +126,22 @@ def qualifier_name_clashes(cells: DataFrame) -> DataFrame:
 
 
 def fill_rates(cells: DataFrame) -> DataFrame:
-    """Per table, month and field: share of the month's distinct keys that hold the field."""
+    """Per table, month and field: share of the month's distinct keys that hold the field.
+
+    One aggregation per key gathers the fields it holds (bounded by the table's
+    width); keys per month and keys per field are both counted from it, so the
+    cells are scanned and shuffled once.
+    """
     valid = valid_text_cells(cells).withColumn("month", F.substring("row_key", 1, 7))
+    per_key = valid.groupBy("source_table", "month", "row_key").agg(
+        F.collect_set(F.struct("family", "qualifier")).alias("_fields")
+    )
+    rows = per_key.groupBy("source_table", "month").agg(F.count(F.lit(1)).alias("rows"))
     present = (
-        valid.select("source_table", "month", "family", "qualifier", "row_key")
-        .distinct()
-        .groupBy("source_table", "month", "family", "qualifier")
+        per_key.select("source_table", "month", F.explode("_fields").alias("f"))
+        .groupBy("source_table", "month", F.col("f.family").alias("family"), F.col("f.qualifier").alias("qualifier"))
         .agg(F.count(F.lit(1)).alias("present"))
     )
-    rows = (
-        valid.select("source_table", "month", "row_key")
-        .distinct()
-        .groupBy("source_table", "month")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
     return present.join(rows, ["source_table", "month"]).select(
         "source_table", "month", "family", "qualifier", "rows", "present",
         (F.col("present") / F.col("rows")).cast("double").alias("fill_rate"),
