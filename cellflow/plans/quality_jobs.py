@@ -33,6 +33,19 @@ def invalid_utf8_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.invalid_utf8_cells(read_cells(spark, tables_dir))
 
 
+# Bytes that were part of invalid sequences: the raw length minus the valid bytes the repaired text keeps,
+# where each inserted U+FFFD (those beyond the ones already encoded in the input) stands for one invalid run.
+INVALID_UTF8_VALUES_SQL = f"""
+WITH c AS (SELECT DISTINCT source_table, row_key, family, qualifier, version, cell_value FROM cell_dump
+           WHERE try(decode(cell_value)) IS NULL),
+r AS (SELECT *, {_DV} AS repaired,
+        (length(hex(cell_value)) - length(replace(hex(cell_value), 'EFBFBD', ''))) // 6 AS genuine FROM c)
+SELECT source_table, {_DK} AS row_key, family, qualifier, version, repaired,
+  (octet_length(cell_value) - (strlen(repaired) - 3 * ((length(repaired) - length(replace(repaired, '\ufffd', ''))) - genuine)))::INT AS bad_bytes
+FROM r
+"""
+
+
 def duplicated_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell coordinates exported more than once."""
     return Q.duplicate_cells(read_cells(spark, tables_dir))
@@ -106,6 +119,14 @@ def column_name_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.qualifier_name_clashes(read_cells(spark, tables_dir))
 
 
+COLUMN_NAME_CLASHES_SQL = """
+SELECT source_table, name, list_sort(list(family || ':' || qualifier)) AS pairs
+FROM (SELECT DISTINCT source_table, family, qualifier, lower(qualifier) AS name FROM cell_dump)
+GROUP BY source_table, name
+HAVING count(*) > 1 OR name IN ('rowkey', 'record_key', 'partition_path')
+"""
+
+
 def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each month's keys holding each field, per source table."""
     return Q.fill_rates(read_cells(spark, tables_dir))
