@@ -15,6 +15,8 @@ to coarser buckets (see :func:`keys_in_ranges`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ SLICE_HOURS = 6
 RESERVED_NAMES = ("rowkey", "record_key", "partition_path")
 DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 YEAR_SHAPE = r"^[0-9]{4}"
+# Most range rows (task x field x day) a key-range join sends whole to every executor, about 25 MB.
+BROADCAST_RANGE_ROWS = 200_000
 
 
 def bound_wall_clock(instant: Column, zone: Column) -> Column:
@@ -151,6 +155,18 @@ def _year_strings(lo_key: Column, hi_key: Column) -> Column:
     return F.transform(F.sequence(lo, hi), lambda y: F.lpad(y.cast("string"), 4, "0"))
 
 
+def _range_side(ranges: DataFrame, max_rows: int = BROADCAST_RANGE_ROWS) -> DataFrame:
+    """The bucketed ranges of a key-range join, broadcast only when few enough.
+
+    Ranges come from task configuration (tasks x fields x days), never from the
+    cells, so counting them is a small job. Up to ``max_rows`` they are
+    broadcast and the cells are matched where they are read; beyond it both
+    sides shuffle on the join keys and the hash table is built on the ranges.
+    """
+    n = ranges.limit(max_rows + 1).count()
+    return F.broadcast(ranges) if n <= max_rows else ranges.hint("shuffle_hash")
+
+
 def keys_in_ranges(keyed: DataFrame, ranges: DataFrame, on=("source_table",)) -> DataFrame:
     """Pair rows of ``keyed`` with every range holding their key ``k`` (text, lo <= k < hi).
 
@@ -176,7 +192,8 @@ def keys_in_ranges(keyed: DataFrame, ranges: DataFrame, on=("source_table",)) ->
     years = r.select(*r.columns, F.lit(1).alias("_tier"), F.explode(_year_strings(F.col("lo"), F.col("hi"))).alias("_bucket"))
     rest = r.select(*r.columns, F.lit(2).alias("_tier"), F.lit("").alias("_bucket"))
     in_range = (F.col("k") >= F.col("lo")) & (F.col("k") < F.col("hi"))
-    matched = tagged.join(days.unionByName(years).unionByName(rest), [*on, "_tier", "_bucket"]).where(in_range)
+    buckets = _range_side(days.unionByName(years).unionByName(rest))
+    matched = tagged.join(buckets, [*on, "_tier", "_bucket"]).where(in_range)
     return matched.drop("_tier", "_bucket")
 
 
@@ -194,8 +211,12 @@ def task_field_ranges(tasks: DataFrame, fields: DataFrame, clamp: bool = True) -
 
 
 def selected_task_keys(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, clamp: bool = True) -> DataFrame:
-    """Distinct (task_id, row_key, is_valid) for decoded keys in a task's range with a selected cell."""
-    cells = decoded.select("source_table", F.col("row_key").alias("k"), "family", "qualifier").distinct()
+    """Distinct (task_id, row_key, is_valid) for decoded keys in a task's range with a selected cell.
+
+    Versions and fields of one key collapse in the final distinct, which combines
+    before its shuffle, so the cells shuffle once.
+    """
+    cells = decoded.select("source_table", F.col("row_key").alias("k"), "family", "qualifier")
     pairs = keys_in_ranges(cells, task_field_ranges(tasks, fields, clamp), on=("source_table", "family", "qualifier"))
     return pairs.select("task_id", F.col("k").alias("row_key")).distinct().withColumn(
         "is_valid", K.is_valid_key(F.col("row_key"))
@@ -370,38 +391,77 @@ def unknown_source_tables(tasks: DataFrame, catalog: DataFrame, cells: DataFrame
     )
 
 
+def _halving_step(lo: Column, hi: Column, offset: Column, leaf: int) -> tuple[Column, Column]:
+    """The child of node [lo, hi) holding ``offset``, or the node itself once it is no longer than ``leaf``.
+
+    A node splits at lo + floor((hi - lo) / 2).
+    """
+    mid = lo + F.floor((hi - lo) / 2).cast("bigint")
+    splits = hi - lo > leaf
+    low_half = offset < mid
+    return (
+        F.when(splits & ~low_half, mid).otherwise(lo),
+        F.when(splits & low_half, mid).otherwise(hi),
+    )
+
+
+def _deepest_node(length: Column, offset: Column, depth: Column, leaf: int) -> Column:
+    """The node (lo, hi) of the halving tree over [0, length) where the path to ``offset`` stops.
+
+    The path follows the half holding ``offset`` for at most ``depth`` levels and
+    stops at a node no longer than ``leaf`` seconds. Only the current node is
+    carried from level to level, so a key costs ``depth`` small steps.
+    """
+    root = F.struct(F.lit(0).cast("bigint").alias("lo"), length.cast("bigint").alias("hi"))
+
+    def step(node, _):
+        lo, hi = _halving_step(node["lo"], node["hi"], offset, leaf)
+        return F.struct(lo.alias("lo"), hi.alias("hi"))
+
+    return F.aggregate(F.sequence(F.lit(1), depth), root, step)
+
+
 def _halving_path(length: Column, offset: Column, depth: Column, leaf: int) -> Column:
     """Nodes (lo, hi) of the halving tree over [0, length) that hold ``offset``, root first.
 
-    A node [lo, hi) splits at lo + floor((hi - lo) / 2); the path follows the
-    half holding ``offset`` for at most ``depth`` levels and stops below a node
-    no longer than ``leaf`` seconds, built with native array functions.
+    The same walk as ``_deepest_node``, keeping every node it passes.
     ``depth`` should be about log2(length / leaf) + 1; extra levels cost time only.
     """
     root = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), length.cast("bigint").alias("hi")))
 
     def step(acc, _):
         last = F.element_at(acc, -1)
-        mid = last["lo"] + F.floor((last["hi"] - last["lo"]) / 2).cast("bigint")
-        nxt = F.when(offset < mid, F.struct(last["lo"].alias("lo"), mid.alias("hi"))).otherwise(
-            F.struct(mid.alias("lo"), last["hi"].alias("hi"))
-        )
-        return F.when(last["hi"] - last["lo"] > leaf, F.concat(acc, F.array(nxt))).otherwise(acc)
+        lo, hi = _halving_step(last["lo"], last["hi"], offset, leaf)
+        return F.when(last["hi"] - last["lo"] > leaf, F.concat(acc, F.array(F.struct(lo.alias("lo"), hi.alias("hi"))))).otherwise(acc)
 
     return F.aggregate(F.sequence(F.lit(1), depth), root, step)
 
 
-def adaptive_slices(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, max_rows: int = 5000) -> DataFrame:
+def adaptive_slices(
+    tasks: DataFrame,
+    fields: DataFrame,
+    decoded: DataFrame,
+    max_rows: int = 5000,
+    stage: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> DataFrame:
     """Split each task's [S, E) by repeated halving until no slice holds more than ``max_rows`` rows.
 
     A slice with more rows than ``max_rows`` that spans more than one second is
     cut at start + floor(seconds / 2). Row counts only shrink going down the
     halving tree, so the final slices are the children of split slices that do
-    not split themselves (or the whole range when it does not split). Every key
-    is expanded into its path down the tree, nodes are counted in one
-    aggregation, and the split nodes give the final slices, empty ones included.
+    not split themselves (or the whole range when it does not split).
     Keys are distinct seconds, so a slice no longer than ``max_rows`` seconds
-    never splits and paths stop there: about log2(range / max_rows) nodes a key.
+    never splits and paths stop there, about log2(range / max_rows) levels down.
+
+    Each key is walked down to the node where its path stops and keys are
+    counted per such node, which combines before the shuffle; every offset in
+    one node follows the same path, so only these few nodes are then expanded
+    into their ancestors to give every node's count. The split nodes give the
+    final slices, empty ones included.
+
+    The node counts are read twice, to find split nodes and to count their
+    children; ``stage`` may store them (for example as a table in shared
+    storage) so the cells are read and matched once.
     """
     b = with_bounds(tasks).where(F.col("S") < F.col("E"))
     length = F.timestamp_diff("SECOND", F.col("S"), F.col("E"))
@@ -411,11 +471,18 @@ def adaptive_slices(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, max
     depth = F.greatest(F.lit(1), (F.ceil(F.log2(F.col("length") / F.lit(leaf))) + 1).cast("int"))
     keys = selected_task_keys(tasks, fields, decoded).where("is_valid").join(spans, "task_id")
     offset = F.timestamp_diff("SECOND", F.col("S"), K.key_ts(F.col("row_key")))
-    nodes = keys.select(
-        "task_id", F.explode(_halving_path(F.col("length"), offset, depth, leaf)).alias("n")
+    # The offset is a column before the walk, so the key is parsed once and not at every level.
+    leaves = (
+        keys.select("task_id", "length", offset.alias("offset"))
+        .select("task_id", "length", _deepest_node(F.col("length"), F.col("offset"), depth, leaf).alias("n"))
+        .groupBy("task_id", "length", F.col("n.lo").alias("lo"), F.col("n.hi").alias("hi"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    nodes = leaves.select(
+        "task_id", "rows", F.explode(_halving_path(F.col("length"), F.col("lo"), depth, leaf)).alias("n")
     ).where(F.col("n.hi") > F.col("n.lo"))
-    counts = nodes.groupBy("task_id", F.col("n.lo").alias("lo"), F.col("n.hi").alias("hi")).agg(
-        F.count(F.lit(1)).alias("rows")
+    counts = stage(
+        nodes.groupBy("task_id", F.col("n.lo").alias("lo"), F.col("n.hi").alias("hi")).agg(F.sum("rows").alias("rows"))
     )
     split = counts.where((F.col("rows") > max_rows) & (F.col("hi") - F.col("lo") > 1))
     mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("bigint")

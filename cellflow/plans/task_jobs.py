@@ -13,7 +13,7 @@ from cellflow.operators import cells as C
 from cellflow.operators import quality as Q
 from cellflow.operators import tasks as T
 from cellflow.plans import duck as D
-from cellflow.sources.catalog import read_cells, read_table
+from cellflow.sources.catalog import read_cells, read_table, staged
 
 
 # DuckDB building blocks: task bounds as wall clock in the task zone, and the
@@ -215,4 +215,10 @@ WHERE c.creating AND c.columns <> fixed.expected
 
 def halved_slices(spark: SparkSession, tables_dir: str, max_rows: int = 5000) -> DataFrame:
     """Each task's range split by repeated halving until no slice holds more than ``max_rows`` rows."""
-    return T.adaptive_slices(_tasks(spark, tables_dir), _fields(spark, tables_dir), _decoded(spark, tables_dir), max_rows)
+    return T.adaptive_slices(
+        _tasks(spark, tables_dir),
+        _fields(spark, tables_dir),
+        _decoded(spark, tables_dir),
+        max_rows,
+        stage=lambda counts: staged(spark, counts, "halving-nodes"),
+    )

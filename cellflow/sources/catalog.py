@@ -75,6 +75,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex}"
 
 
+def staged(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared folder and read it back.
+
+    Cuts the lineage of a result that later steps read more than once, so its
+    inputs are not read and shuffled again for each use, and a lost executor
+    recomputes nothing before it.
+    """
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _local_file(path: str) -> str | None:
     """The local path when ``path`` names a single local file, else None."""
     local = path[len("file:") :] if path.startswith("file:") else path
