@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +49,73 @@ def components(links: DataFrame, label: str) -> DataFrame:
             break
         before = state
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+
+
+#: A group with more rows is compared in blocks of about so many.
+BLOCK_ROWS = 2048
+
+
+def in_blocks(rows: DataFrame, group: str, spread_by: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Prepare the comparison of all rows of a group with each other, also of groups that fit no task.
+
+    A large group is cut into blocks, and each pair of blocks becomes a run of its own. The column
+    ``run`` numbers the runs, ``block`` is the row's block. A run of one block compares all its rows, one
+    of two blocks only rows of different ones: ``pairs_once`` keeps those.
+    """
+    large = rows.groupBy(group).count().where(F.col("count") > block_rows).select(group, F.ceil(F.col("count") / block_rows).cast("int").alias("_blocks"))
+    cut = rows.join(large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    cut = cut.withColumn("block", F.pmod(F.xxhash64(spread_by), F.col("_blocks")).cast("int"))
+    other = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return other.withColumn("run", F.xxhash64(group, F.least("block", "_other"), F.greatest("block", "_other"))).drop("_blocks", "_other")
+
+
+def pairs_once(i: np.ndarray, j: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Which pairs of rows belong to this run: all of a single block, else those across."""
+    return block[i] != block[j] if (block != block[0]).any() else np.ones(len(i), dtype=bool)
+
+
+def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
+    """Apply ``compare`` to the rows of each run that has at least two, one run at a time."""
+
+    def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            run = batch.column("run").to_numpy()
+            if run[0] == run[-1] and held and held[-1].column("run")[-1].as_py() == run[0]:
+                held.append(batch)
+                continue
+            last = int(np.flatnonzero(run != run[-1])[-1]) + 1 if run[0] != run[-1] else 0
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = [batch.slice(last)]
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches):
+            run = table.column("run").to_numpy()
+            starts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else np.zeros(0, int)
+            sizes = np.diff(np.append(starts, len(run)))
+            for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+                found = compare(table.slice(start, size))
+                if found is not None and len(found):
+                    yield found
+
+    return rows.repartition("run").sortWithinPartitions("run").mapInArrow(compared, schema)
+
+
+def local_roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For n nodes and links i-j: the smallest node of each node's component."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, root[i], low)
+        np.minimum.at(new, root[j], low)
+        np.minimum.at(new, i, low)
+        np.minimum.at(new, j, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
