@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.llm.words import Words, find_words, named, run_hashes, slices, texts_by_id
+from cellflow.llm.words import Words, find_words, named, run_hashes, slices, texts_by_id, with_text_columns
 from cellflow.sources.catalog import read_table
 
 #: The fit reads at most so many labelled documents, those with the smallest hashed ids.
@@ -193,30 +193,21 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(toxic, np.concatenate(owners), np.concatenate(sentences), np.concatenate(features))
 
 
-def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``id``, ``score`` from 0 to 1, and the worst sentence.
+def score(docs: DataFrame, model: SentenceModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """The rows with ``score``, from 0 to 1, and ``worst_sentence``.
 
     ``worst_sentence`` is the number, from 0, of the sentence with the highest score among those that
-    have words, the first of equals; null if the text has no words.
+    have words, the first of equals; null if the text has no words. Columns of these names are replaced.
     """
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text")
-            for lo, hi in slices(texts):
-                words = find_words(texts[lo:hi])
-                logits, at = sentence_logits(words, model)
-                place = np.searchsorted(at, words.offsets)
-                worst = [int(np.argmax(logits[a:b])) if b > a else None for a, b in zip(place, place[1:])]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": batch.column("id")[lo:hi],
-                        "score": pa.array(document_scores(words, model), pa.float64()),
-                        "worst_sentence": pa.array(worst, pa.int32()),
-                    }
-                )
-
-    return texts_by_id(docs, id_col, text_col).mapInArrow(scored, "id long, score double, worst_sentence int")
+    def scored(texts: pa.Array) -> list[pa.Array]:
+        words = find_words(texts)
+        logits, at = sentence_logits(words, model)
+        place = np.searchsorted(at, words.offsets)
+        worst = [int(np.argmax(logits[a:b])) if b > a else None for a, b in zip(place, place[1:])]
+        return [pa.array(document_scores(words, model), pa.float64()), pa.array(worst, pa.int32())]
+
+    return with_text_columns(docs, text_col, "score double, worst_sentence int", scored, keep)
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -228,9 +219,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model that never saw the held-out labels."""
     docs = read_table(spark, tables_dir, "documents")
     model = train(docs, read_table(spark, tables_dir, "labels").where(~is_held_out()))
-    return score(docs, model).select(
-        F.col("id").alias("doc_id"),
-        is_held_out("id").alias("held_out"),
+    return score(docs, model, keep=["doc_id"]).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"),
         "worst_sentence",

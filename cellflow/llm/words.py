@@ -7,7 +7,7 @@ a text without words has none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 4 << 20
@@ -130,3 +131,23 @@ def texts_by_id(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def named(column: str) -> Column:
     """The column of exactly this name, also when it holds dots or backticks."""
     return F.col("`" + column.replace("`", "``") + "`")
+
+
+def with_text_columns(df: DataFrame, text_col: str, added: str, compute: Callable[[pa.Array], list[pa.Array]], keep: list[str] | None = None) -> DataFrame:
+    """The rows with columns that ``compute`` makes from slices of their texts; a null text counts as empty.
+
+    ``added`` is the schema of the new columns, which replace any of the same name. ``keep`` names the
+    columns to return beside them, by default all.
+    """
+    new = StructType.fromDDL(added)
+    taken = {name.lower() for name in new.names}
+    kept = [name for name in (df.columns if keep is None else keep) if name.lower() not in taken]
+    out = StructType([df.schema[name] for name in kept] + new.fields)
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(len(kept)).fill_null("")
+            for lo, hi in slices(texts):
+                yield pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns[: len(kept)], *compute(texts[lo:hi])], out.names)
+
+    return df.select(*map(named, kept), named(text_col).cast("string").alias("_text")).mapInArrow(computed, out)
