@@ -74,8 +74,8 @@ def pairs_once(i: np.ndarray, j: np.ndarray, block: np.ndarray) -> np.ndarray:
     return block[i] != block[j] if (block != block[0]).any() else np.ones(len(i), dtype=bool)
 
 
-def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply ``compare`` to the rows of each run that has at least two, one run at a time."""
+def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | None], schema: str, least_rows: int = 2) -> DataFrame:
+    """Apply ``compare`` to the rows of each run that has at least ``least_rows``, one run at a time."""
 
     def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held: list[pa.RecordBatch] = []
@@ -97,7 +97,8 @@ def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | Non
             run = table.column("run").to_numpy()
             starts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else np.zeros(0, int)
             sizes = np.diff(np.append(starts, len(run)))
-            for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+            full = sizes >= least_rows
+            for start, size in zip(starts[full].tolist(), sizes[full].tolist()):
                 found = compare(table.slice(start, size))
                 if found is not None and len(found):
                     yield found
