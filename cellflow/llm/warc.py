@@ -65,7 +65,7 @@ def record_chunks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
 
 def write_archives(chunks: DataFrame, path: str) -> None:
-    """Write the chunk table as WARC files, one record for each chunk."""
+    """Write the chunk table as compressed WARC files, one record for each chunk."""
     first, many = F.col("chunk_no") == 0, F.col("n_chunks") > 1
     kind = F.when(~first, "continuation").when(F.col("refers_to").isNotNull(), "revisit").otherwise("response")
 
@@ -93,7 +93,7 @@ def write_archives(chunks: DataFrame, path: str) -> None:
         F.col("chunk").cast("string"),
         F.lit("\r\n"),
     )
-    chunks.select(record.alias("value")).write.option("lineSep", "\r\n").text(path)
+    chunks.select(record.alias("value")).write.options(lineSep="\r\n", compression="gzip").text(path)
 
 
 def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
