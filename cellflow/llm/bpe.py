@@ -29,6 +29,8 @@ from cellflow.sources.catalog import read_table
 PIECE = 1024
 #: Runs remembered by one Python worker before it forgets them all.
 REMEMBERED = 400_000
+#: Runs encoded in one call. The tokenizer needs many times the memory of the text it is given.
+TOGETHER = 10_000
 #: Separates runs that are encoded in one call. Runs that hold it are encoded alone.
 _MARK = b"\x01"
 
@@ -65,8 +67,10 @@ class Encoder:
         for run in alone:
             self.known[run] = np.array(self.run_ids(run.decode()), "<u4").tobytes()
         rest = list(runs - alone)
-        if not rest:
-            return
+        for at in range(0, len(rest), TOGETHER):
+            self._learn_together(rest[at : at + TOGETHER])
+
+    def _learn_together(self, rest: list[bytes]) -> None:
         text = (b" " + _MARK + b" ").join(rest).decode()
         ids = np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         cuts = np.flatnonzero(ids == self.mark[0]).tolist()
