@@ -146,21 +146,18 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         i, j = i[ours], j[ours]
         if not len(i):
             return None
+        use = np.unique(np.concatenate((i, j)))
         # A pair that shares several leaves counts in the first of them.
-        lists = run.column("leaves").to_pylist()
-        table = np.full((len(lists), max(map(len, lists))), -1, np.int64)
-        for k, own in enumerate(lists):
-            table[k, : len(own)] = own
         leaf = int(run.column("leaf")[0].as_py())
-        earlier = np.where(table < leaf, table, -1)
-        counted = np.ones(len(i), dtype=bool)
-        for lo in range(0, len(i), 20_000):
-            a, b = earlier[i[lo : lo + 20_000]], earlier[j[lo : lo + 20_000]]
-            for k in range(table.shape[1]):
-                counted[lo : lo + 20_000] &= ~((a[:, k : k + 1] == b) & (b >= 0)).any(axis=1)
+        lists = run.column("leaves").combine_chunks().take(pa.array(use))
+        row, other = np.repeat(np.arange(len(use)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+        earlier = other < leaf
+        kinds, column = np.unique(other[earlier], return_inverse=True)
+        member = np.zeros((len(use), len(kinds)), np.float32)
+        member[row[earlier], column] = 1
+        counted = (member @ member.T)[np.searchsorted(use, i), np.searchsorted(use, j)] == 0
         links = np.bincount(i[counted], copies[j[counted]], len(node)) + np.bincount(j[counted], copies[i[counted]], len(node))
         root = local_roots(len(node), i, j)
-        use = np.unique(np.concatenate((i, j)))
         return pa.RecordBatch.from_pydict({"a": node[use], "b": node[root[use]], "links": links[use].astype(np.int64)})
 
     spread = in_blocks(inside.withColumn("leaf", F.explode("leaves")), "leaf", "node")
