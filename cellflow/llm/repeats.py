@@ -33,7 +33,7 @@ DIGIT = 24
 #: Suffixes in a run at most, so one 32-bit mask tells which are removed.
 RUN = 32
 #: Bytes of text whose runs are sorted together.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
