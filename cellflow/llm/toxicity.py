@@ -23,7 +23,7 @@ from cellflow.llm.words import Words, find_words, named, run_hashes, slices, tex
 from cellflow.sources.catalog import read_table
 
 #: The fit reads at most so many labelled documents, those with the smallest hashed ids.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 4000
 #: A feature gets a weight if it occurs in so many toxic ones, so many standard deviations over chance.
 LEAST_DOCUMENTS = 3
 LEAST_SURPRISE = 4.0
@@ -98,7 +98,7 @@ def document_scores(words: Words, model: SentenceModel) -> np.ndarray:
 def telling_features(toxic: np.ndarray, docs: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Features that toxic documents have far more often than chance allows.
 
-    ``docs`` and ``features`` hold one entry per feature of a word.
+    ``docs`` and ``features`` hold one entry per word.
     """
     pairs = np.unique(docs.astype(np.uint64) << np.uint64(32) | features)
     owner, feature = (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32)
@@ -117,8 +117,8 @@ def fit(toxic: np.ndarray, docs: np.ndarray, sentences: np.ndarray, features: np
     word, ``features`` one row.
     """
     bias = -6.0
-    width = features.shape[1]
-    kept = telling_features(toxic, np.repeat(docs, width), features.ravel()) if toxic.any() else np.zeros(0, np.uint32)
+    # One kind of feature at a time, which keeps the driver's memory low.
+    kept = np.unique(np.concatenate([telling_features(toxic, docs, features[:, k]) for k in range(features.shape[1])])) if toxic.any() else np.zeros(0, np.uint32)
     if not len(kept):
         return SentenceModel(kept, np.zeros(0), bias)
     word, kind = np.nonzero(np.isin(features, kept))
