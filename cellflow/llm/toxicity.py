@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.llm.words import Words, find_words, named, run_hashes, slices, texts_by_id, with_text_columns
+from cellflow.llm.words import Words, find_words, named, run_hashes, slices, text_bytes, texts_by_id, with_text_columns
 from cellflow.sources.catalog import read_table
 
 #: The fit reads at most so many labelled documents, those with the smallest hashed ids.
@@ -66,20 +67,25 @@ def word_features(words: Words) -> np.ndarray:
     return np.stack([words.hashes, *starts], axis=1).astype(np.uint32)
 
 
+def _found(features: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(word, place in ``kept``) of every feature of a word that is in the sorted ``kept``."""
+    likely = np.zeros(1 << 16, dtype=bool)
+    likely[kept & 0xFFFF] = True
+    word, kind = np.nonzero(likely[features & 0xFFFF])
+    found = features[word, kind]
+    place = np.minimum(np.searchsorted(kept, found), len(kept) - 1)
+    same = kept[place] == found
+    return word[same], place[same]
+
+
 def sentence_logits(words: Words, model: SentenceModel) -> tuple[np.ndarray, np.ndarray]:
     """Logit of each sentence that has words, and the index of its first word."""
     at = np.flatnonzero(sentence_starts(words))
     if not len(at) or not len(model.features):
         return np.full(len(at), model.bias), at
-    likely = np.zeros(1 << 16, dtype=bool)
-    likely[model.features & 0xFFFF] = True
-    features = word_features(words)
-    word, kind = np.nonzero(likely[features & 0xFFFF])
-    found = features[word, kind]
-    place = np.minimum(np.searchsorted(model.features, found), len(model.features) - 1)
-    weight = np.where(model.features[place] == found, model.weights[place], 0.0)
+    word, feature = _found(word_features(words), model.features)
     sentence = np.searchsorted(at, word, side="right") - 1
-    return np.bincount(sentence, weight, len(at)) + model.bias, at
+    return np.bincount(sentence, model.weights[feature], len(at)) + model.bias, at
 
 
 def document_scores(words: Words, model: SentenceModel) -> np.ndarray:
@@ -121,8 +127,7 @@ def fit(toxic: np.ndarray, docs: np.ndarray, sentences: np.ndarray, features: np
     kept = np.unique(np.concatenate([telling_features(toxic, docs, features[:, k]) for k in range(features.shape[1])])) if toxic.any() else np.zeros(0, np.uint32)
     if not len(kept):
         return SentenceModel(kept, np.zeros(0), bias)
-    word, kind = np.nonzero(np.isin(features, kept))
-    feature = np.searchsorted(kept, features[word, kind])
+    word, feature = _found(features, kept)
     _, first, sentence = np.unique(sentences[word], return_index=True, return_inverse=True)
     of = docs[word][first]
     base = _log_miss(np.array(bias))
@@ -170,27 +175,29 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         .orderBy(F.xxhash64("id"), "id")
         .limit(TRAINING_DOCUMENTS)
     )
-    rows = (
+    sample = (
         texts_by_id(docs, id_col, text_col)
         .join(F.broadcast(chosen), "id")
         .select("text", "label")
         .mapInArrow(_sentence_words, "label int, sentences binary, features binary")
         .toArrow()
-        .to_pylist()
     )
-    owners, sentences, features, base = [], [], [], 0
-    for i, row in enumerate(rows):
-        sentence = np.frombuffer(row["sentences"], "<u4").astype(np.int64)
-        if len(sentence):
-            sentence += base - sentence[0]
-            base = int(sentence[-1]) + 1
-            owners.append(np.full(len(sentence), i))
-            sentences.append(sentence)
-            features.append(np.frombuffer(row["features"], np.uint32).reshape(len(sentence), -1))
-    if not features:
+    toxic = sample.column("label").to_numpy() > 0
+    sizes = np.array(pc.binary_length(sample.column("sentences")).to_pylist(), np.int64) // 4
+    if not sizes.sum():
         return SentenceModel(np.zeros(0, np.uint32), np.zeros(0), -6.0)
-    toxic = np.array([row["label"] for row in rows]) > 0
-    return fit(toxic, np.concatenate(owners), np.concatenate(sentences), np.concatenate(features))
+    owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
+    sentences = _unpacked(sample.column("sentences"))
+    # Sentences are numbered over a batch, so a new one begins with each document or number.
+    sentences = np.cumsum(np.concatenate(([False], (sentences[1:] != sentences[:-1]) | (owners[1:] != owners[:-1]))), dtype=np.uint32)
+    features = _unpacked(sample.column("features")).reshape(len(owners), -1)
+    del sample
+    return fit(toxic, owners, sentences, features)
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The 32-bit numbers of all rows."""
+    return np.concatenate([text_bytes(chunk)[0].view(np.uint32) for chunk in column.chunks])
 
 
 def score(docs: DataFrame, model: SentenceModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
