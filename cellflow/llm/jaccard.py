@@ -92,7 +92,7 @@ def _candidates(similarity: float):
     least = np.floor(n * similarity - 4 * np.sqrt(n * similarity * (1 - similarity)))
 
     def compare(run: pa.Table) -> pa.RecordBatch | None:
-        node, block = run.column("node").to_numpy(), run.column("block").to_numpy()
+        node = run.column("node").to_numpy()
         signatures = np.frombuffer(b"".join(run.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
         if len(node) == 2:
             near = (signatures[0] == signatures[1]).sum() >= least
@@ -103,7 +103,7 @@ def _candidates(similarity: float):
             first.append(np.full(len(j), i))
             second.append(j)
         i, j = np.concatenate(first), np.concatenate(second)
-        ours = pairs_once(i, j, block)
+        ours = pairs_once(i, j, run)
         root = local_roots(len(node), i[ours], j[ours])
         moved = root != np.arange(len(node))
         return pa.RecordBatch.from_pydict({"a": node[moved], "b": node[root[moved]]})
@@ -115,7 +115,7 @@ def _exact_links(similarity: float):
     """Compares the shingle sets of one group: links of each, and a star around each component."""
 
     def compare(run: pa.Table) -> pa.RecordBatch | None:
-        node, block, copies = (run.column(c).to_numpy() for c in ("node", "block", "copies"))
+        node, copies = (run.column(c).to_numpy() for c in ("node", "copies"))
         sets = [np.frombuffer(raw, np.uint64) for raw in run.column("shingles").to_pylist()]
         sizes = np.array(list(map(len, sets)))
         _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -133,7 +133,7 @@ def _exact_links(similarity: float):
             common += held @ held.T
         together = sizes[:, None] + sizes - common
         i, j = np.nonzero(np.triu(common >= similarity * together - 1e-6, 1))
-        ours = pairs_once(i, j, block)
+        ours = pairs_once(i, j, run)
         i, j = i[ours], j[ours]
         if not len(i):
             return None

@@ -59,6 +59,11 @@ def _candidates(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(start["found"])
 
 
+def has_candidate(text: Column) -> Column:
+    """Whether a text has anything that looks like a credential; false for null."""
+    return F.coalesce(F.greatest(*(text.rlike(pattern) for pattern, _ in KINDS.values())), F.lit(False))
+
+
 def candidates(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``found``, all candidates of a row by start, then kind."""
     text = F.coalesce(named(text_col).cast("string"), F.lit(""))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,19 +60,23 @@ def in_blocks(rows: DataFrame, group: str, spread_by: str, block_rows: int = BLO
     """Prepare the comparison of all rows of a group with each other, also of groups that fit no task.
 
     A large group is cut into blocks, and each pair of blocks becomes a run of its own. The column
-    ``run`` numbers the runs, ``block`` is the row's block. A run of one block compares all its rows, one
-    of two blocks only rows of different ones: ``pairs_once`` keeps those.
+    ``run`` numbers the runs, ``block`` is the row's block, and ``across`` marks runs of two blocks. These
+    compare only rows of different blocks, the others all their rows: ``pairs_once`` keeps those.
     """
     large = rows.groupBy(group).count().where(F.col("count") > block_rows).select(group, F.ceil(F.col("count") / block_rows).cast("int").alias("_blocks"))
     cut = rows.join(large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     cut = cut.withColumn("block", F.pmod(F.xxhash64(spread_by), F.col("_blocks")).cast("int"))
     other = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    other = other.withColumn("across", F.col("block") != F.col("_other"))
     return other.withColumn("run", F.xxhash64(group, F.least("block", "_other"), F.greatest("block", "_other"))).drop("_blocks", "_other")
 
 
-def pairs_once(i: np.ndarray, j: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """Which pairs of rows belong to this run: all of a single block, else those across."""
-    return block[i] != block[j] if (block != block[0]).any() else np.ones(len(i), dtype=bool)
+def pairs_once(i: np.ndarray, j: np.ndarray, run: pa.Table) -> np.ndarray:
+    """Which pairs of rows belong to this run."""
+    if not pc.any(run.column("across")).as_py():
+        return np.ones(len(i), dtype=bool)
+    block = run.column("block").to_numpy()
+    return block[i] != block[j]
 
 
 def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | None], schema: str, least_rows: int = 2) -> DataFrame:

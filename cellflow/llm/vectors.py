@@ -140,9 +140,9 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
 
     def compare(run: pa.Table) -> pa.RecordBatch | None:
         vectors = _unit(_matrix(run.column("vector")))
-        block, copies, node = (run.column(c).to_numpy() for c in ("block", "copies", "node"))
+        copies, node = (run.column(c).to_numpy() for c in ("copies", "node"))
         i, j = np.nonzero(np.triu(vectors @ vectors.T >= least, 1))
-        ours = pairs_once(i, j, block)
+        ours = pairs_once(i, j, run)
         i, j = i[ours], j[ours]
         if not len(i):
             return None

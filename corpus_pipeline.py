@@ -49,8 +49,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """All documents, live-looking credentials replaced by ``REDACTED``."""
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     live = secrets.classified(keyed, "_key", "text", "doc_id", "source").where("live is not null").groupBy(F.col("id").alias("_key")).agg(F.min("live").alias("_live"))
-    done = keyed.join(live, "_key", "left").withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(without_spans("text", "_live")))
-    return done.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)
+    # Only the few texts with candidates are shuffled for the join.
+    suspect = secrets.has_candidate(F.col("text"))
+    done = keyed.where(suspect).join(live, "_key", "left").withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(without_spans("text", "_live")))
+    done = done.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+    return done.select(docs.columns).union(docs.where(~suspect))
 
 
 def without_spans(text: str, spans: str) -> Column:
