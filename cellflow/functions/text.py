@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 REPLACEMENT_CHAR = "�"
 
 # Optional sign, digits with an optional '.' fraction, optional exponent.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+
+
+def quoted(name: str) -> Column:
+    """A column by its exact name, dots, spaces and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower case character by character, so each character stays one and none depends on its neighbours."""
+    one = lambda ch: F.when(ch == "\u0130", "i").otherwise(F.lower(ch))
+    return F.array_join(F.transform(F.split(text, ""), one), "")
 
 
 def decode_utf8(raw: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellflow.functions import keys as K
-from cellflow.functions.text import decode_utf8
+from cellflow.functions.text import decode_utf8, quoted
 
 CELL_COORDINATE = ("source_table", "row_key", "family", "qualifier", "version")
 
@@ -24,11 +24,6 @@ INLINE_FIELD_LIMIT = 2000
 Field = tuple[str, str]
 
 
-def quoted(name: str) -> Column:
-    """A column by its exact name, dots and spaces included."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _ascii(text: str) -> bool:
     return all(ord(ch) < 128 for ch in text)
 

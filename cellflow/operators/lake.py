@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from cellflow.sources.tables import latest_by
 
+# Up to so many targets, their last commits are sent to every executor.
+BROADCAST_TARGETS = 100_000
 TABLE_KEY = ("target_table", "partition_path", "record_key")
 COMMIT_ROW = ("target_table", "commit_time", "partition_path", "record_key")
 PAYLOAD = ("rowKey", "value", "status", "unit", "props")
@@ -46,15 +48,18 @@ def snapshot_as_of(log: DataFrame, as_of: str) -> DataFrame:
 def incremental_changes(log: DataFrame, since: str) -> DataFrame:
     """Latest row of every record written by a commit after ``since``.
 
-    A record's latest row has its greatest commit_time, so it was changed after
-    ``since`` exactly when that commit_time is later than ``since``.
+    The latest row of a record is among them whenever any of its rows is, so older
+    commits are never read.
     """
-    return latest_snapshot(log).where(F.col("commit_time") > F.lit(since))
+    return latest_snapshot(log.where(F.col("commit_time") > F.lit(since)))
 
 
 def split_last_commit(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per target table, (all commits but the last, the last commit's distinct rows)."""
     last = log.groupBy("target_table").agg(F.max("commit_time").alias("_last"))
+    # One target can have most of the log; without a shuffle of the log it does no harm.
+    if last.limit(BROADCAST_TARGETS + 1).count() <= BROADCAST_TARGETS:
+        last = F.broadcast(last)
     marked = log.join(last, "target_table")
     earlier = marked.where(F.col("commit_time") < F.col("_last")).drop("_last")
     batch = commit_rows(marked.where(F.col("commit_time") == F.col("_last")).drop("_last"))

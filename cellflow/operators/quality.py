@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.functions import keys as K
-from cellflow.functions.text import decode_utf8, invalid_byte_count, is_utf8, numeric_value
+from cellflow.functions.text import decode_utf8, invalid_byte_count, is_utf8, numeric_value, simple_lower
 from cellflow.operators.cells import CELL_COORDINATE
 
 CELL_KEY = ("source_table", "row_key", "family", "qualifier")
@@ -119,7 +119,7 @@ def qualifier_inventory(cells: DataFrame) -> DataFrame:
 def qualifier_name_clashes(cells: DataFrame) -> DataFrame:
     """Qualifiers of one table that collide, ignoring case, as output column names."""
     pairs = cells.select("source_table", "family", "qualifier").distinct()
-    grouped = pairs.groupBy("source_table", F.lower("qualifier").alias("name")).agg(
+    grouped = pairs.groupBy("source_table", simple_lower(F.col("qualifier")).alias("name")).agg(
         F.array_sort(F.collect_list(F.concat_ws(":", "family", "qualifier"))).alias("pairs")
     )
     return grouped.where((F.size("pairs") > 1) | F.col("name").isin(*CLASH_NAMES))

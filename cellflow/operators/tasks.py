@@ -231,16 +231,17 @@ def time_slices(tasks: DataFrame, key_table: DataFrame, clamp: bool = True, hour
     b = with_bounds(tasks, hours)
     ranges = task_ranges(tasks, clamp)
     keyed = key_table.select("source_table", F.col("row_key").alias("k"), "key_ts")
-    pairs = keys_in_ranges(keyed, ranges).join(b.select("task_id", "S"), "task_id")
+    pairs = keys_in_ranges(keyed, ranges).join(b.select("task_id", "S", "E"), "task_id")
     step = hours * 3600
     i = F.floor(F.timestamp_diff("SECOND", F.col("S"), F.col("key_ts")) / F.lit(step)).cast("int")
     out = pairs.withColumn("slice_id", i)
+    end = F.timestamp_add("HOUR", (F.col("slice_id") + 1) * hours, F.col("S"))
     return out.select(
         "task_id",
         F.col("k").alias("row_key"),
         "slice_id",
         F.timestamp_add("HOUR", F.col("slice_id") * hours, F.col("S")).alias("slice_start"),
-        F.timestamp_add("HOUR", (F.col("slice_id") + 1) * hours, F.col("S")).alias("slice_end"),
+        (F.least(end, F.col("E")) if clamp else end).alias("slice_end"),
     )
 
 
@@ -268,7 +269,7 @@ def overshoot_rows(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, hour
     )
     ranges = extra.select("task_id", "source_table", F.col("range_start").alias("lo"), F.col("range_stop").alias("hi"))
     f = _normalised_fields(fields).select("task_id", "family", "qualifier").distinct()
-    cells = decoded.select("source_table", F.col("row_key").alias("k"), "family", "qualifier").distinct()
+    cells = decoded.select("source_table", F.col("row_key").alias("k"), "family", "qualifier")
     pairs = keys_in_ranges(cells, ranges.join(f, "task_id"), on=("source_table", "family", "qualifier"))
     counts = (
         pairs.where(K.is_valid_key(F.col("k")))

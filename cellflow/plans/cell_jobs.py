@@ -189,10 +189,13 @@ def extract_kiln_range(
     stop: str = KILN_STOP,
     quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """Keyed, month-labelled wide rows of a source's key range; bad keys go to a quarantine folder."""
+    """Keyed, month-labelled wide rows of a source's key range.
+
+    Cells in the range with a bad key are written to ``quarantine_dir``, by default a
+    new folder ``extract-quarantine-*`` of the shared folder.
+    """
     rows, bad = C.extract_range(read_cells(spark, tables_dir), source, list(fields), start, stop)
-    if quarantine_dir is not None:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+    bad.write.mode("overwrite").parquet(quarantine_dir or new_work_dir(spark, "extract-quarantine"))
     return rows
 
 
@@ -247,13 +250,9 @@ def load_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     rows. Returns the clean table read back.
     """
     out = out_dir or new_work_dir(spark, "cells")
-    raw = read_cells(spark, tables_dir).dropDuplicates(list(C.CELL_COORDINATE))
     text_key = decode_utf8(F.col("row_key"))
-    marked = raw.withColumns({"_k": text_key, "_reason": K.bad_key_reason(F.col("row_key"), text_key)})
-    staged = new_work_dir(spark, "cells-staged")
-    marked.write.parquet(staged)
-    marked = spark.read.parquet(staged)
-    clean = marked.where(F.col("_reason").isNull()).select(
+    marked = read_cells(spark, tables_dir).withColumns({"_k": text_key, "_reason": K.bad_key_reason(F.col("row_key"), text_key)})
+    clean = marked.where(F.col("_reason").isNull()).dropDuplicates(list(C.CELL_COORDINATE)).select(
         "source_table",
         F.col("_k").alias("row_key"),
         "family",
@@ -266,7 +265,7 @@ def load_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     clean.hint("rebalance", "source_table", "partition_path").write.mode("overwrite").partitionBy(
         "source_table", "partition_path"
     ).parquet(f"{out}/clean")
-    bad = marked.where(F.col("_reason").isNotNull()).select(*C.CELL_COORDINATE, "cell_value", F.col("_reason").alias("reason"))
+    bad = marked.where(F.col("_reason").isNotNull()).dropDuplicates(list(C.CELL_COORDINATE)).select(*C.CELL_COORDINATE, "cell_value", F.col("_reason").alias("reason"))
     bad.write.mode("overwrite").partitionBy("source_table").parquet(f"{out}/quarantine")
     schema = clean.schema
     back = spark.read.schema(schema).option("basePath", f"{out}/clean").parquet(f"{out}/clean")
@@ -299,6 +298,7 @@ def wide_pivot_all(spark: SparkSession, tables_dir: str, source: str = KILN) ->
     cells = read_cells(spark, tables_dir).where(F.col("source_table") == source)
     newest = C.latest_cells(C.decode_cells(cells))
     valid = newest.where(K.is_valid_key(F.col("row_key"))).withColumn("name", F.concat_ws(":", "family", "qualifier"))
-    names = sorted(r[0] for r in valid.select("name").distinct().collect())
+    named = cells.where(K.is_valid_key(decode_utf8(F.col("row_key")))).select(F.concat_ws(":", "family", "qualifier"))
+    names = sorted(r[0] for r in named.distinct().collect())
     per_key = valid.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("name", "cell_value"))).alias("m"))
     return C.key_columns(per_key.select("row_key", *[F.col("m")[n].alias(n) for n in names]))

@@ -8,8 +8,11 @@ shared folder named by ``spark.checkpoint.dir`` unless a root is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellflow.functions.text import quoted
 from cellflow.operators import runs as R
+from cellflow.operators import tasks as T
 from cellflow.plans import backfill as B
 from cellflow.plans import cell_jobs as CJ
 from cellflow.plans import duck as D
@@ -141,8 +144,15 @@ RUN_EVERY_TASK_SQL = _run_tasks_sql("SELECT * FROM flow_tasks")
 
 
 def resume_unfinished(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Rerun every task whose latest logged run did not finish as done."""
+    """Rerun every task whose latest logged run did not finish as done.
+
+    ``root`` holds the targets and the ledger of the earlier runs. Without one, a new folder is filled
+    with what a run of all tasks leaves and with the logged events, and the tasks are rerun over these.
+    """
     base = root or new_work_dir(spark, "backfill-resume")
+    if root is None:
+        run_every_task(spark, tables_dir, base)
+        B.append_events(spark, base, read_table(spark, tables_dir, "run_events"))
     return B.resume_failed_runs(
         read_cells(spark, tables_dir),
         read_table(spark, tables_dir, "flow_tasks"),
@@ -152,6 +162,32 @@ def resume_unfinished(spark: SparkSession, tables_dir: str, root: str | None = N
     )
 
 
+def _first_zoned_task(spark: SparkSession, tables_dir: str) -> int | None:
+    """The first task that can copy rows, one with a time zone of its own if there is any."""
+    tasks, fields = read_table(spark, tables_dir, "flow_tasks"), read_table(spark, tables_dir, "task_fields")
+    valid = T.validate_task_fields(tasks, fields).where("is_valid").select("task_id")
+    sources = read_cells(spark, tables_dir).select("source_table").distinct()
+    able = tasks.where("range_start < range_end").join(valid, "task_id", "left_semi").join(sources, "source_table", "left_semi")
+    first = able.orderBy(F.coalesce(F.col("zone") != "UTC", F.lit(False)).desc(), "created_at", "task_id").select("task_id").first()
+    return first and first[0]
+
+
+def run_configured(spark: SparkSession, tables_dir: str, task_id: int | None = None, root: str | None = None) -> DataFrame:
+    """Run one configured task by its id into its own target, and return the target read back.
+
+    By default the first task with a valid field list, a source and a range is run, if possible one with
+    another zone than UTC. Tasks differ in their columns, so each row has its fields as two arrays: names
+    in the task's order, and values. An unknown id raises ``KeyError``.
+    """
+    chosen = _first_zoned_task(spark, tables_dir) if task_id is None else task_id
+    if chosen is None:
+        return spark.createDataFrame([], "partition_path string, record_key string, rowKey string, field_names array<string>, field_values array<string>")
+    task = B.task_from_config(spark, read_table(spark, tables_dir, "flow_tasks"), read_table(spark, tables_dir, "task_fields"), chosen)
+    path = B.run_task(read_cells(spark, tables_dir), task, root or new_work_dir(spark, "backfill-one"))
+    names = F.array(*map(F.lit, task.columns))
+    return read_keyed(spark, path).select("partition_path", "record_key", "rowKey", names.alias("field_names"), F.array(*map(quoted, task.columns)).alias("field_values"))
+
+
 def ledger_of_root(spark: SparkSession, root: str) -> DataFrame:
     """The run ledger a backfill root holds: one row per run it logged."""
     return R.run_ledger(B.read_ledger(spark, root))
@@ -163,6 +199,6 @@ FROM {_LEDGER} GROUP BY task_id)"""
 
 RESUME_UNFINISHED_SQL = f"""
 WITH u AS (SELECT * FROM {_UNFINISHED} WHERE previous_state IN (1, 3)),
-r AS ({_run_tasks_sql("SELECT * FROM flow_tasks WHERE task_id IN (SELECT task_id FROM u)")})
+r AS ({RUN_EVERY_TASK_SQL})
 SELECT r.task_id, u.previous_state::INT AS previous_state, r.final_state, r.rows_written FROM r JOIN u USING (task_id)
 """

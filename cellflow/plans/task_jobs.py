@@ -104,7 +104,7 @@ def keys_by_slice(spark: SparkSession, tables_dir: str, clamp: bool = True) -> D
 KEYS_BY_SLICE_SQL = f"""
 SELECT b.task_id, k.k AS row_key, floor(date_diff('second', b.S, k.key_ts) / 21600)::INT AS slice_id,
   b.S + floor(date_diff('second', b.S, k.key_ts) / 21600)::INT * INTERVAL 6 HOUR AS slice_start,
-  b.S + (floor(date_diff('second', b.S, k.key_ts) / 21600)::INT + 1) * INTERVAL 6 HOUR AS slice_end
+  least(b.S + (floor(date_diff('second', b.S, k.key_ts) / 21600)::INT + 1) * INTERVAL 6 HOUR, b.E) AS slice_end
 FROM {TASK_BOUNDS_SQL} b
 JOIN (SELECT DISTINCT source_table, {D.decode('row_key')} AS k, {D.key_ts(D.decode('row_key'))} AS key_ts FROM cell_dump) k
   ON k.source_table = b.source_table AND k.key_ts >= b.S AND k.key_ts < b.E

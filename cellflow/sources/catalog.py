@@ -95,15 +95,19 @@ def _local_file(path: str) -> str | None:
     return local if os.path.isfile(local) else None
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Read one input table as a file stream with a fixed schema.
 
+    A batch takes all files that are there, or at most ``files_per_batch``.
+
     A table stored as a folder of Parquet files is streamed file by file. A table
     stored as one file is streamed from its folder through a file-name filter, as
     Spark's file stream source needs a folder to watch.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     single = _local_file(path)
     if single is not None:
         return reader.option("pathGlobFilter", os.path.basename(single)).parquet(os.path.dirname(single))

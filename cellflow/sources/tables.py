@@ -21,10 +21,11 @@ import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellflow.functions.text import quoted
 from cellflow.sources.catalog import new_work_dir
 
 SCHEMA_FOLDER = "_schema"
@@ -59,7 +60,7 @@ def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None)
     if schema is None:
         raise FileNotFoundError(f"no keyed table at {path}")
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    return df.select(*map(quoted, schema.fieldNames()))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -148,28 +149,29 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     keys = list(keys)
     others = [c for c in rows.columns if c not in keys]
     order_key = F.struct(*[F.col(c) for c in order])
-    winner = F.max_by(F.struct(*[F.col(c) for c in others]), order_key).alias("_row")
-    return rows.groupBy(*keys).agg(winner).select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(
-        *rows.columns
+    winner = F.max_by(F.struct(*map(quoted, others)), order_key).alias("_row")
+    return rows.groupBy(*keys).agg(winner).select(*keys, *[F.col("_row").getField(c).alias(c) for c in others]).select(
+        *map(quoted, rows.columns)
     )
 
 
-def touched_values(batch: DataFrame, parts: Sequence[str]) -> list[tuple]:
-    """Distinct partition values of a batch: one tuple per partition, a small list."""
-    return [tuple(r) for r in batch.select(*parts).distinct().collect()]
+def _partition_name(parts: Sequence[str]) -> Column:
+    """One text for the partition values of a row, null told apart from any value."""
+    return F.to_json(F.array(*[quoted(c).cast("string") for c in parts]))
 
 
-def _in_partitions(parts: Sequence[str], touched: list[tuple]):
-    """Predicate selecting the listed partitions; literal, so it prunes partition folders."""
-    if len(parts) == 1:
-        return F.col(parts[0]).isin([t[0] for t in touched])
-    cond = F.lit(False)
-    for values in touched:
-        term = F.lit(True)
-        for c, v in zip(parts, values):
-            term = term & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
-        cond = cond | term
-    return cond
+def touched_partitions(batch: DataFrame, parts: Sequence[str]) -> list[str]:
+    """Names of the partitions a batch touches, a small list."""
+    return [r[0] for r in batch.select(_partition_name(parts)).distinct().collect()]
+
+
+def _in_partitions(parts: Sequence[str], touched: list[str]) -> Column:
+    """Predicate selecting the touched partitions.
+
+    It reads partition columns only, so it prunes folders, and it is one lookup in a set however many
+    partitions there are.
+    """
+    return _partition_name(parts).isin(touched)
 
 
 def upsert(
@@ -199,7 +201,7 @@ def upsert(
     existing = stored_schema(spark, path)
     target_schema = existing or schema or batch.schema
     _check_columns(batch, target_schema, path)
-    batch = batch.select(*target_schema.fieldNames())
+    batch = batch.select(*map(quoted, target_schema.fieldNames()))
     if order is not None:
         batch = latest_by(batch, identity, order)
     check_keys = order is None and not unique_batch
@@ -218,7 +220,7 @@ def upsert(
         write_partitioned(staged_batch, path, parts, keys)
         remove_own_folder(spark, staging)
         return
-    touched = touched_values(staged_batch, parts)
+    touched = touched_partitions(staged_batch, parts)
     if not touched:
         remove_own_folder(spark, staging)
         return
@@ -243,4 +245,4 @@ def upsert(
 
 def read_keyed_plain(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned Parquet folder with a known schema (no ``_schema`` marker)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*map(quoted, schema.fieldNames()))

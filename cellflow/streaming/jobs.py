@@ -80,7 +80,7 @@ def _root(spark: SparkSession, root: str | None, label: str) -> str:
     return root or new_work_dir(spark, label)
 
 
-def _input_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def _input_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     return read_stream(spark, tables_dir, name, schema, files_per_batch)
 
 
@@ -100,7 +100,7 @@ def upsert_trip_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
     run_to_end(stream, on_batch, checkpoint)
 
 
-def stream_trip_table(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_trip_table(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep the day-partitioned trip table current from the trip feed; return it read back."""
     base = _root(spark, root, "trip-stream")
     path = f"{base}/trips"
@@ -130,7 +130,7 @@ def count_trip_arrivals(stream: DataFrame, path: str, checkpoint: str) -> None:
     run_to_end(totals, on_batch, checkpoint, output_mode="update")
 
 
-def stream_trip_counts(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_trip_counts(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per day: feed rows arrived, distinct trips, and the last commit seen."""
     base = _root(spark, root, "trip-counts")
     path = f"{base}/per_trip"
@@ -171,7 +171,7 @@ def fold_run_events(stream: DataFrame, path: str, checkpoint: str) -> None:
     run_to_end(stream, on_batch, checkpoint)
 
 
-def stream_run_ledger(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_run_ledger(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The run ledger maintained from status events read as a stream."""
     base = _root(spark, root, "ledger-stream")
     path = f"{base}/ledger"
@@ -201,7 +201,7 @@ def keep_latest_cells(stream: DataFrame, path: str, checkpoint: str) -> None:
     run_to_end(stream, on_batch, checkpoint)
 
 
-def stream_latest_cells(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_latest_cells(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The newest version of every cell, maintained from the cell export read as a stream."""
     base = _root(spark, root, "latest-cells")
     path = f"{base}/cells"
@@ -243,7 +243,7 @@ def divert_bad_keys(stream: DataFrame, path: str, checkpoint: str) -> None:
     run_to_end(stream, lambda batch, _: quarantine_batch(batch, path), checkpoint)
 
 
-def stream_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The quarantine of malformed-key cells, maintained from the cell export read as a stream."""
     base = _root(spark, root, "quarantine-stream")
     path = f"{base}/quarantine"
@@ -304,7 +304,7 @@ def stream_extract(
     root: str | None = None,
     source: str = CJ.KILN,
     fields: Sequence[tuple[str, str]] = CJ.KILN_FIELDS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the keyed wide table of ``source`` for ``fields`` current from the cell export stream."""
     base = _root(spark, root, "extract-stream")

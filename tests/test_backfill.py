@@ -1,10 +1,13 @@
 """Backfill runs: ledger events, failures, empty ranges, reruns and clamping."""
 
+import datetime as dt
+import os
+
 import pytest
-from pyspark.sql import functions as F
 
 from cellflow.operators import runs as R
 from cellflow.plans import backfill as B
+from cellflow.plans import run_jobs as RJ
 from cellflow.sources.tables import SchemaMismatch, read_keyed
 
 CELLS = "source_table string, row_key binary, family string, qualifier string, version long, cell_value binary"
@@ -93,3 +96,69 @@ def test_existing_target_with_other_columns_fails(spark, scratch):
     with pytest.raises(SchemaMismatch):
         B.run_task(_cells(spark), _task(task_id=8, fields=(("m", "value"),)), scratch)
     assert _states(spark, scratch) == [(7, 2), (8, 3)]
+
+
+FLOW = "task_id long, source_table string, range_start timestamp, range_end timestamp, target_datasource string, target_table string, zone string, deburring boolean, created_at timestamp"
+FIELD = "field_id long, task_id long, position int, column_family string, column_field string"
+
+
+def _config(spark, tasks, fields):
+    """Made-up task tables; ``tasks`` has (task_id, target_table, zone), ``fields`` (task_id, family, qualifier)."""
+    rows = [(i, "s:t", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 6), "ods", t, z, None, dt.datetime(2024, 3, 1)) for i, t, z in tasks]
+    listed = [(n, i, n, f, q) for n, (i, f, q) in enumerate(fields)]
+    return spark.createDataFrame(rows, FLOW), spark.createDataFrame(listed, FIELD)
+
+
+def test_one_unwritable_target_stops_no_other(spark, scratch, monkeypatch):
+    tasks, fields = _config(spark, [(1, "good", None), (2, "broken", None), (3, "fine", None)], [(i, "m", "value") for i in (1, 2, 3)])
+    write = B.upsert
+
+    def refuse(rows, path, **options):
+        if path.endswith("/broken"):
+            raise OSError("made up for the test: no space left")
+        write(rows, path, **options)
+
+    monkeypatch.setattr(B, "upsert", refuse)
+    report = {r.task_id: (r.final_state, r.rows_written) for r in B.run_tasks(_cells(spark), tasks, fields, scratch).collect()}
+    assert report == {1: (2, 2), 2: (3, 0), 3: (2, 2)}
+    assert read_keyed(spark, f"{scratch}/ods/fine").count() == 2
+    events = B.read_ledger(spark, scratch).collect()
+    assert sorted((e.task_id, e.execute_state) for e in events) == [(1, 1), (1, 2), (2, 1), (2, 3), (3, 1), (3, 2)]
+    assert len({e.event_id for e in events}) == 6
+
+
+def test_rerun_adds_no_quarantined_cells_and_leaves_no_folders(spark, scratch):
+    tasks, fields = _config(spark, [(1, "t", None)], [(1, "m", "value")])
+    shared = spark.conf.get("spark.checkpoint.dir")
+    B.run_tasks(_cells(spark), tasks, fields, scratch)
+    B.run_tasks(_cells(spark), tasks, fields, scratch)
+    bad = spark.read.parquet(B.quarantine_path(scratch)).collect()
+    assert [(bytes(r.row_key), bytes(r.cell_value), r.task_id) for r in bad] == [(b"2024-01-01 01:00:00#x", b"bad", 1)]
+    assert not [f for f in os.listdir(shared) if f.startswith(("picked-cells", "task-plan", "run-ids"))]
+
+
+def test_any_qualifier_can_be_a_column(spark, scratch):
+    odd = ["temp.c", "a`b"]
+    cells = spark.createDataFrame([("s:t", bytearray(b"2024-01-01 00:00:00"), "m", q, 1, bytearray(q.encode())) for q in odd], CELLS)
+    path = B.run_task(cells, _task(fields=tuple(("m", q) for q in odd)), f"{scratch}/one")
+    assert [tuple(r)[3:] for r in read_keyed(spark, path).collect()] == [tuple(odd)]
+    tasks, fields = _config(spark, [(1, "t", None)], [(1, "m", q) for q in odd])
+    for _ in range(2):
+        assert [r.final_state for r in B.run_tasks(cells, tasks, fields, f"{scratch}/all").collect()] == [2]
+    assert [tuple(r)[3:] for r in read_keyed(spark, f"{scratch}/all/ods/t").collect()] == [tuple(odd)]
+
+
+def test_configured_task_runs_in_its_zone_and_field_order(spark, scratch):
+    # 2024-01-01 00:00 UTC is 05:00 on the wall clock of this zone.
+    tasks, fields = _config(spark, [(4, "t", "Asia/Tashkent"), (5, "u", None)], [(4, "d", "status"), (4, "m", "value"), (5, "m", "value")])
+    tasks.write.parquet(f"{scratch}/flow_tasks.parquet")
+    fields.write.parquet(f"{scratch}/task_fields.parquet")
+    _cells(spark).write.parquet(f"{scratch}/cell_dump.parquet")
+    rows = sorted(tuple(r) for r in RJ.run_configured(spark, scratch).collect())
+    assert rows == [
+        ("2024-01", "2024-01-01_05-59-59", "2024-01-01 05:59:59", ["status", "value"], [None, "\ufffd7"]),
+        ("2024-01", "2024-01-01_06-00-00", "2024-01-01 06:00:00", ["status", "value"], [None, "9"]),
+    ]
+    assert len(RJ.run_configured(spark, scratch, task_id=5).collect()) == 2
+    with pytest.raises(KeyError):
+        RJ.run_configured(spark, scratch, task_id=99)

@@ -94,4 +94,4 @@ def test_numeric_values(spark):
     vals = [" 12.5\n", "-3e2", "NaN", "1,5", "", "+.5", "007"]
     df = spark.createDataFrame([(v,) for v in vals], "t string")
     out = [r.x for r in df.select(X.numeric_value(F.col("t")).alias("x")).collect()]
-    assert out == [12.5, -300.0, None, None, None, 0.5, 7.0]
+    assert out == [12.5, -300.0, None, None, None, None, 7.0]

@@ -1,5 +1,6 @@
 """Plan shape: filters reach the Parquet scan, the flagship extract shuffles once, no Python runs in plans."""
 
+import os
 import re
 
 import pytest
@@ -38,3 +39,17 @@ def test_no_python_in_plans(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+
+
+def test_pulls_read_only_later_commits(spark, sf001):
+    assert "GreaterThan(commit_time" in _plan(LJ.changes_since(spark, sf001))
+
+
+def test_extract_keeps_raw_bad_keys(spark, sf001):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared)) if os.path.isdir(shared) else set()
+    CJ.extract_kiln_range(spark, sf001)
+    new = [f for f in os.listdir(shared) if f.startswith("extract-quarantine") and f not in before]
+    assert len(new) == 1
+    bad = spark.read.parquet(os.path.join(shared, new[0]))
+    assert bad.count() > 0 and dict(bad.dtypes)["row_key"] == "binary"

@@ -80,3 +80,11 @@ def test_ordered_upsert_keeps_newest(spark, scratch):
     upsert(spark.createDataFrame([("d", "k", "new", 5)], schema), path, order=["seq"])
     upsert(spark.createDataFrame([("d", "k", "old", 3), ("d", "j", "a", 1), ("d", "j", "b", 2)], schema), path, order=["seq"])
     assert _rows(spark, path) == [("d", "j", "b", 2), ("d", "k", "new", 5)]
+
+
+def test_upsert_over_ten_thousand_partitions_of_two_columns(spark, scratch):
+    path, parts = f"{scratch}/wide", ["source", "day"]
+    ids = spark.range(10_000).selectExpr("cast(id % 100 as string) source", "cast(id div 100 as string) day", "'k' record_key", "'new' value")
+    write_partitioned(ids.where("source = '1' and day = '1'").selectExpr("source", "day", "'old' record_key", "'old' value"), path, parts)
+    upsert(ids, path, partition_by=parts)
+    assert read_keyed(spark, path).groupBy("value").count().orderBy("value").collect() == [("new", 10_000), ("old", 1)]

@@ -109,3 +109,11 @@ def test_task_range_overlaps_brute_force(spark):
     got = sorted((r.task_a, r.task_b) for r in T.task_range_overlaps(tasks).collect())
     want = sorted((i, j) for i, a, b in spec for j, c, e in spec if i < j and a < b and c < e and max(a, c) < min(b, e))
     assert got == want
+
+
+def test_last_clamped_slice_ends_with_the_range(spark):
+    tasks = _task(spark, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 8))
+    source = tasks.first().source_table
+    keys = spark.createDataFrame([(source, "2024-01-01 07:00:00")], "source_table string, row_key string").selectExpr("*", "cast(row_key as timestamp_ntz) key_ts")
+    assert [str(r.slice_end) for r in T.time_slices(tasks, keys).collect()] == ["2024-01-01 08:00:00"]
+    assert [str(r.slice_end) for r in T.time_slices(tasks, keys, clamp=False).collect()] == ["2024-01-01 12:00:00"]
