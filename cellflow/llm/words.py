@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 4 << 20
+#: Texts are hashed in slices of so many bytes; the arrays for one take some hundred times that.
+SLICE_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240607)
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
