@@ -170,7 +170,7 @@ HAVING bool_and(has_prev AND "rowKey" IS NOT DISTINCT FROM pk AND value IS NOT D
 def compact(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Compact every lake table's log into its current snapshot, one table per target.
 
-    Each target is written under ``<root>/<target_table>/`` partitioned by
+    Each target is written under ``<root>/target_table=<target_table>/`` partitioned by
     ``partition_path``; rewriting over the same log gives the same rows. Returns
     all compacted tables read back, with a ``target_table`` column.
     """
