@@ -137,6 +137,23 @@ def null_overwrites(log: DataFrame) -> DataFrame:
     )
 
 
+def record_history(log: DataFrame) -> DataFrame:
+    """Every state of every record with its period: ``valid_from`` included, ``valid_to`` excluded, NULL while current.
+
+    A commit that repeats the record's payload prolongs the period (NULL equal to NULL); a return to an
+    earlier payload starts a new one. The log is shuffled once, on the record identity, before anything else.
+    """
+    together = log.select(*COMMIT_ROW, *PAYLOAD).repartition(*TABLE_KEY)
+    rows = _with_previous(commit_rows(together), PAYLOAD)
+    changed = ~F.col("has_prev")
+    for c in PAYLOAD:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    next_start = F.lead("commit_time").over(Window.partitionBy(*TABLE_KEY).orderBy("commit_time"))
+    return rows.where(changed).select(
+        *TABLE_KEY, F.col("commit_time").alias("valid_from"), next_start.alias("valid_to"), *PAYLOAD
+    )
+
+
 def replayed_commits(log: DataFrame) -> DataFrame:
     """Commits whose every row equals the stored row it replaces (NULL equal to NULL)."""
     rows = _with_previous(commit_rows(log).select(*COMMIT_ROW, *PAYLOAD), PAYLOAD)

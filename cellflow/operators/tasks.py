@@ -155,7 +155,7 @@ def _year_strings(lo_key: Column, hi_key: Column) -> Column:
     return F.transform(F.sequence(lo, hi), lambda y: F.lpad(y.cast("string"), 4, "0"))
 
 
-def _range_side(ranges: DataFrame, max_rows: int = BROADCAST_RANGE_ROWS) -> DataFrame:
+def range_side(ranges: DataFrame, max_rows: int = BROADCAST_RANGE_ROWS) -> DataFrame:
     """The bucketed ranges of a key-range join, broadcast only when few enough.
 
     Ranges come from task configuration (tasks x fields x days), never from the
@@ -192,11 +192,24 @@ def keys_in_ranges(keyed: DataFrame, ranges: DataFrame, on=("source_table",)) ->
     years = r.select(*r.columns, F.lit(1).alias("_tier"), F.explode(_year_strings(F.col("lo"), F.col("hi"))).alias("_bucket"))
     rest = r.select(*r.columns, F.lit(2).alias("_tier"), F.lit("").alias("_bucket"))
     in_range = (F.col("k") >= F.col("lo")) & (F.col("k") < F.col("hi"))
-    buckets = _range_side(days.unionByName(years).unionByName(rest))
+    buckets = range_side(days.unionByName(years).unionByName(rest))
     matched = tagged.join(buckets, [*on, "_tier", "_bucket"]).where(in_range)
     return matched.drop("_tier", "_bucket")
 
 
+def ranges_by_day(ranges: DataFrame) -> DataFrame:
+    """Ranges cut at midnight: one row per range and ``day`` it reaches, ``lo`` and ``hi`` within that day."""
+    days = ranges.where(F.col("lo") < F.col("hi")).withColumn("day", F.explode(_day_strings(F.col("lo"), F.col("hi"))))
+    # As text, hour 24 comes after every valid key of the day.
+    cut = days.withColumns(
+        {
+            "lo": F.greatest(F.col("lo"), F.concat("day", F.lit(" 00:00:00"))),
+            "hi": F.least(F.col("hi"), F.concat("day", F.lit(" 24:00:00"))),
+        }
+    )
+    return cut.where(F.col("lo") < F.col("hi"))
+
+
 def task_ranges(tasks: DataFrame, clamp: bool = True) -> DataFrame:
     """(task_id, source_table, lo, hi) as row keys; hi is E, or L when not clamped."""
     b = with_bounds(tasks)

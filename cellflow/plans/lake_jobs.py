@@ -227,3 +227,19 @@ SELECT DISTINCT ON (target_table, substr(record_key, 1, 7), record_key)
 FROM ({LATEST_SNAPSHOT_SQL})
 ORDER BY target_table, substr(record_key, 1, 7), record_key, commit_time DESC
 """
+
+
+def histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every lake record with the period it was valid."""
+    return L.record_history(_log(spark, tables_dir))
+
+
+HISTORIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (target_table, partition_path, record_key, commit_time) *,
+             {'k': rowKey, 'v': value, 's': status, 'u': unit, 'p': props} AS state FROM lake_commits),
+m AS (SELECT *, lag(state) OVER (PARTITION BY target_table, partition_path, record_key ORDER BY commit_time) AS before FROM r)
+SELECT target_table, partition_path, record_key, commit_time AS valid_from,
+  lead(commit_time) OVER (PARTITION BY target_table, partition_path, record_key ORDER BY commit_time) AS valid_to,
+  rowKey, value, status, unit, props
+FROM m WHERE before IS NULL OR before IS DISTINCT FROM state
+"""

@@ -143,6 +143,43 @@ FROM s LEFT JOIN p USING (task_id)
 RUN_EVERY_TASK_SQL = _run_tasks_sql("SELECT * FROM flow_tasks")
 
 
+def run_over_stored_targets(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run every configured task over targets that hold rows of earlier runs; report inserts and replacements too."""
+    base = root or new_work_dir(spark, "backfill-over")
+    B.load_targets(read_table(spark, tables_dir, "stored_targets"), read_table(spark, tables_dir, "stored_rows"), base)
+    return B.run_tasks(
+        read_cells(spark, tables_dir),
+        read_table(spark, tables_dir, "flow_tasks"),
+        read_table(spark, tables_dir, "task_fields"),
+        base,
+        count_new=True,
+    )
+
+
+RUN_OVER_STORED_TARGETS_SQL = f"""
+WITH v AS ({TJ.FIELD_LIST_CHECKS_SQL}),
+l AS (SELECT t.task_id, t.target_datasource, t.target_table, t.created_at,
+        coalesce((SELECT list(column_field ORDER BY position, field_id) FROM task_fields f WHERE f.task_id = t.task_id), []) AS columns,
+        v.is_valid AND EXISTS (SELECT 1 FROM cell_dump d WHERE d.source_table = t.source_table) AS creating
+      FROM flow_tasks t JOIN v USING (task_id)),
+fixed AS (SELECT target_datasource, target_table, arg_min(columns, (created_at, task_id)) AS expected FROM l WHERE creating GROUP BY ALL),
+s AS (SELECT l.*, CASE WHEN l.creating AND l.columns = coalesce(st.fields, fixed.expected) THEN 2 ELSE 3 END AS final_state
+      FROM l LEFT JOIN fixed USING (target_datasource, target_table) LEFT JOIN stored_targets st USING (target_datasource, target_table)),
+held AS (SELECT DISTINCT target_datasource, target_table, partition_path, record_key, true AS known
+         FROM stored_rows SEMI JOIN stored_targets USING (target_datasource, target_table)),
+w AS (SELECT s.*, p.k, p.is_valid, k[:7] AS partition_path, translate(k, ' :', '_-') AS record_key,
+        row_number() OVER (PARTITION BY target_datasource, target_table, k ORDER BY created_at, task_id) = 1 AS is_first
+      FROM {_PICKED} p JOIN s USING (task_id) WHERE s.final_state = 2),
+c AS (SELECT task_id, count(*) FILTER (WHERE is_valid) AS written,
+        count(*) FILTER (WHERE is_valid AND is_first AND known IS NULL) AS inserted,
+        count(*) FILTER (WHERE NOT is_valid) AS quarantined
+      FROM w LEFT JOIN held USING (target_datasource, target_table, partition_path, record_key) GROUP BY task_id)
+SELECT s.task_id, s.final_state::INT AS final_state, coalesce(written, 0) AS rows_written, coalesce(inserted, 0) AS rows_inserted,
+  coalesce(written - inserted, 0) AS rows_replaced, coalesce(quarantined, 0) AS rows_quarantined
+FROM s LEFT JOIN c USING (task_id)
+"""
+
+
 def resume_unfinished(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rerun every task whose latest logged run did not finish as done.
 

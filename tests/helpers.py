@@ -5,7 +5,8 @@ import math
 
 import duckdb
 
-TABLES = ("cell_dump", "source_catalog", "flow_tasks", "task_fields", "run_events", "trip_feed", "lake_commits")
+TABLES = ("cell_dump", "source_catalog", "flow_tasks", "task_fields", "run_events", "trip_feed", "lake_commits",
+          "stored_targets", "stored_rows")
 
 
 def canon(v):
