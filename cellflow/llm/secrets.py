@@ -4,6 +4,9 @@ Patterns find the candidates. How many repositories and owners hold a candidate'
 texts, then decides what it is: placeholders and documentation examples are copied widely, a real
 credential stays with its owner. Spans of values that look live are added as kind ``live``.
 
+An assigned value can be any password, so short ones and plain words count too, unless they are made
+up of placeholder words only. A bare run of hexadecimal digits must be varied to look live.
+
 Everything runs on built-in functions. Positions count code points from 0, ends are exclusive.
 
 * A null or empty text has no candidates; repeated rows are each reported.
@@ -29,9 +32,15 @@ KINDS = {
 }
 #: A value held by more owners than this is an example.
 MOST_OWNERS = 2
-#: A live-looking value has at least so many characters, so many of them different.
-LIVE_LENGTH = 16
+#: A live-looking run of hexadecimal digits has at least so many different ones.
 LIVE_VARIETY = 8
+#: Words that stand for a value, or name where code takes it from.
+PLACEHOLDERS = (
+    "access account api app args auth change config default demo dummy empty enter env environ example false field foo bar get getenv hash here hidden input insert key "
+    "me my name nil none null object optional os params pass passwd password placeholder process redacted replace request required sample secret self set settings string "
+    "test text the this token true type undefined user username value with xxx your"
+).split()
+_PLACEHOLDER = rf"(?i)^[._/+=-]*(?:(?:{'|'.join(sorted(PLACEHOLDERS, key=len, reverse=True))})[._/+=-]*){{1,12}}$|^(.)\1*$|(?-i:EXAMPLE(?:KEY)?)$"
 
 
 def _candidates(text: Column, kind: str) -> Column:
@@ -74,7 +83,7 @@ def classified(texts: DataFrame, id_col: str, text_col: str, repository_col: str
     """One row (row, id, found, live) per text.
 
     ``found`` holds its candidates, ``live`` the positions (start, end) of values that look live:
-    long and varied enough, and seen with at most ``MOST_OWNERS`` owners in the whole corpus.
+    no placeholders, and seen with at most ``MOST_OWNERS`` owners in the whole corpus.
     """
     spark = texts.sparkSession
     # Only ids and candidates are kept from here on, never the texts.
@@ -95,7 +104,8 @@ def classified(texts: DataFrame, id_col: str, text_col: str, repository_col: str
         .agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
     )
     varied = F.size(F.array_distinct(F.split("one.value", ""))) >= LIVE_VARIETY
-    looks_live = (F.length("one.value") >= LIVE_LENGTH) & varied & F.col("one.value").rlike("[0-9]") & F.col("one.value").rlike("[A-Za-z]")
+    mixed = varied & F.col("one.value").rlike("[0-9]") & F.col("one.value").rlike("[a-f]")
+    looks_live = ~F.col("one.value").rlike(_PLACEHOLDER) & ((F.col("one.kind") != list(KINDS).index("hex")) | mixed)
     owned = holders.where(F.col("owners") <= MOST_OWNERS)
     live = (
         attached(values.where(looks_live), owned, "value_hash", "row", "inner")
