@@ -32,6 +32,8 @@ KINDS = {
 }
 #: A value held by more owners than this is an example.
 MOST_OWNERS = 2
+#: So is one in more repositories than this, even if they all have one owner.
+MOST_REPOSITORIES = 10
 #: A live-looking run of hexadecimal digits has at least so many different ones.
 LIVE_VARIETY = 8
 #: Words that stand for a value, or name where code takes it from.
@@ -83,7 +85,8 @@ def classified(texts: DataFrame, id_col: str, text_col: str, repository_col: str
     """One row (row, id, found, live) per text.
 
     ``found`` holds its candidates, ``live`` the positions (start, end) of values that look live:
-    no placeholders, and seen with at most ``MOST_OWNERS`` owners in the whole corpus.
+    no placeholders, and seen with at most ``MOST_OWNERS`` owners and in at most ``MOST_REPOSITORIES``
+    repositories in the whole corpus.
     """
     spark = texts.sparkSession
     # Only ids and candidates are kept from here on, never the texts.
@@ -106,7 +109,7 @@ def classified(texts: DataFrame, id_col: str, text_col: str, repository_col: str
     varied = F.size(F.array_distinct(F.split("one.value", ""))) >= LIVE_VARIETY
     mixed = varied & F.col("one.value").rlike("[0-9]") & F.col("one.value").rlike("[a-f]")
     looks_live = ~F.col("one.value").rlike(_PLACEHOLDER) & ((F.col("one.kind") != list(KINDS).index("hex")) | mixed)
-    owned = holders.where(F.col("owners") <= MOST_OWNERS)
+    owned = holders.where((F.col("owners") <= MOST_OWNERS) & (F.col("repositories") <= MOST_REPOSITORIES))
     live = (
         attached(values.where(looks_live), owned, "value_hash", "row", "inner")
         .groupBy("row")
