@@ -56,7 +56,8 @@ class Encoder:
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit token ids of each UTF-8 text."""
-        runs = [(text.lower() if text.isascii() else text).split() for text in texts]
+        # Lower-cased runs are fewer, but special tokens are known by their case.
+        runs = [(text.lower() if text.isascii() and b"<|" not in text else text).split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self._learn(set(chain.from_iterable(runs)).difference(self.known))
