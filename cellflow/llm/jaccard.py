@@ -1,9 +1,9 @@
 """Join documents whose sets of word shingles have a Jaccard similarity of at least 0.8.
 
-Candidates come from a MinHash LSH forest. A signature gives each document one label per tree, a
-sequence of minimum hashes, and a tree is the sorted trie of its labels. Documents are candidates if
-their labels share a prefix in any tree. Full labels find only near-equal sets, so the prefix is
-shortened one hash at a time until the trees together find similar pairs with the target recall.
+Candidates come from MinHash signatures. A signature gives each document one label per tree, a
+sequence of minimum hashes, and documents are candidates if their labels share a prefix in any tree.
+All searches use one fixed prefix length, the longest with which the trees together find pairs of the
+least similarity with the target recall; no trie is built.
 Candidates whose signatures agree well enough are gathered in groups, and within these the shingle
 sets themselves are compared, all pairs of each group, so every link is exact.
 
