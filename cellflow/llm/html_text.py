@@ -2,9 +2,10 @@
 
 Every piece of text belongs to the path of tags from the root to it. Text length and punctuation are
 summed per path; each path's ratio of text to pieces is smoothed with that of its parent and fused with
-its punctuation. Paths above a threshold are content, and the node that holds nearly all of
-their text is the article: everything in it is kept, short paragraphs and headings too, except
-parts that their tag or name marks as something else (menus, adverts, forms, comments and the like).
+its punctuation. Paths above a threshold are content, and so are main headings and, outside links,
+paragraphs and whole sentences, however short. The lowest node that holds all content is the article:
+everything in it is kept, except parts that their tag or name marks as something else (menus, adverts,
+forms, comments and the like).
 
 A null or empty page, and one without any text outside such parts, has an empty text. Unclosed and
 misnested tags are closed as browsers do.
@@ -31,21 +32,33 @@ RAW = frozenset("script style textarea title noscript template iframe svg".split
 #: Tags without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-#: Words in a class, id or role that mark a part as no article text.
+HEADINGS = frozenset(("h1", "h2"))
+#: A class, id or role of these words marks a part as no article text.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs sidebar side widget footer masthead "
     "header topbar toolbar cookie cookies consent gdpr notice alert popup modal overlay subscribe subscription newsletter signup login search share sharing social related recommended "
     "comment comments commentlist reply replies respond disqus pagination pager copyright legal disclaimer complementary contentinfo skip hidden".split()
 )
+#: Words that can stand beside those. With any other, as in ``with-sidebar``, a name says nothing.
+BESIDE = frozenset("site main page post posts article articles entry global top bottom primary secondary container wrapper wrap list area section box block bar links link items item inner outer form button buttons icons media".split())
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
+_SENTENCE_END = re.compile(r"\w[.!?…](?:\s|$)|[。！？]")
 
 
-def _names(attributes: str) -> list[str]:
-    return [x for m in _NAMES.finditer(attributes) for x in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", m[1] or m[2] or m[3] or "").lower())]
+def _names_other(attributes: str) -> bool:
+    """Whether a class, id or role marks an element as no article text."""
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+            marks = words & OTHER_NAMES
+            # The header of an article holds its heading.
+            if marks and words <= OTHER_NAMES | BESIDE and not (marks == {"header"} and words & {"page", "post", "article", "entry", "section"}):
+                return True
+    return False
 
 
 def text_pieces(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str, bool]]:
@@ -87,10 +100,9 @@ def text_pieces(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str,
                     close(i)
                     break
         made += 1
-        names = _names(m[3]) if m[3] else []
         in_article = "article" in tags or "main" in tags
         other = tag in OUTSIDE or tag == "header" and not in_article or bool(m[3] and _HIDDEN.search(m[3]))
-        other = other or tag not in ("html", "body", "article", "main") and not OTHER_NAMES.isdisjoint(names)
+        other = other or tag not in ("html", "body", "article", "main") and bool(m[3]) and _names_other(m[3])
         nodes.append(made)
         tags.append(tag)
         marks.append(marks[-1] or other)
@@ -120,21 +132,25 @@ def content_paths(pieces) -> set[tuple[str, ...]]:
     return {p for p in fused if fused[p] >= least}
 
 
+def _is_content(tags: tuple[str, ...], text: str, paths: set[tuple[str, ...]]) -> bool:
+    if tuple(t for t in tags if t not in INLINE) in paths or not HEADINGS.isdisjoint(tags):
+        return True
+    return "a" not in tags and ("p" in tags or bool(_SENTENCE_END.search(text)))
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, blocks joined by one space."""
     pieces = text_pieces(page or "")
     paths = content_paths(pieces)
     if not paths:
         return ""
-    held, where = defaultdict(int), {}
+    shared: tuple[int, ...] | None = None
     for nodes, tags, text, outside in pieces:
-        if not outside and tuple(t for t in tags if t not in INLINE) in paths:
-            for depth, node in enumerate(nodes):
-                held[node] += len(text)
-                where[node] = (depth, tags[depth])
-    # An article or main element that has most of the content is the node; else the deepest that has nearly all.
-    articles = [n for n in held if where[n][1] in ("article", "main") and held[n] >= 0.5 * held[0]]
-    article = max(articles or [n for n in held if held[n] >= 0.9 * held[0] and where[n][1] not in INLINE and where[n][1] not in ("p", "h1", "h2")], key=lambda n: where[n][0])
+        if outside or text.isspace() or not _is_content(tags, text, paths):
+            continue
+        own = nodes[: next((i for i, tag in enumerate(tags) if tag in INLINE or tag in ("p", *HEADINGS)), len(tags))]
+        shared = own if shared is None else tuple(a for a, b in zip(shared, own) if a == b)
+    article = shared[-1]
     return " ".join("".join(text for nodes, _, text, outside in pieces if not outside and article in nodes).split())
 
 
