@@ -6,6 +6,10 @@ document is read through overlapping windows just long enough for its items. A w
 share a minimum hash are a candidate, and candidates are verified exactly: at least 0.8 of the item's
 word shingles must occur in the document.
 
+Items of up to ``STEP`` shingles have windows of a single shingle, where a shared minimum hash is the
+shingle itself. Each is listed under just enough of its shingles that no document with 0.8 of them lacks
+all of these, so none is missed.
+
 * An item of fewer than five words is one shingle, found only in documents of just these words; an
   item without words is never found.
 * Items that repeat a text are each reported; null texts count as empty.
@@ -13,7 +17,7 @@ word shingles must occur in the document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +40,21 @@ _OFFSETS = _rng.integers(1, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32)
 
 
 class ItemIndex:
-    """Minimum hashes of items, by size partition and hash function."""
+    """Minimum hashes of items, by size partition and hash function, and single shingles of short items."""
 
     def __init__(self, ids: list[int], sets: list[np.ndarray]):
         self.ids, self.sets = ids, sets
         partition = np.array([max(0, int(np.ceil(np.log2(len(s) / STEP)))) for s in sets], np.int64)
+        short = np.flatnonzero(partition == 0)
+        listed = [sets[i][: len(sets[i]) - int(np.ceil(LEAST_CONTAINED * len(sets[i]) - 1e-9)) + 1] for i in short]
+        single = np.concatenate([np.zeros(0, np.uint64), *listed])
+        order = np.argsort(single, kind="stable")
+        likely = np.zeros(1 << 20, dtype=bool)
+        likely[single & np.uint64(0xFFFFF)] = True
+        self.single = single[order], np.repeat(short, list(map(len, listed)))[order], likely
         low = [(s >> np.uint64(32)).astype(np.uint32) for s in sets]
         self.partitions = {}
-        for p in np.unique(partition).tolist():
+        for p in np.unique(partition[partition > 0]).tolist():
             items = np.flatnonzero(partition == p)
             tables = []
             for factor, offset in zip(_FACTORS, _OFFSETS):
@@ -56,18 +67,34 @@ class ItemIndex:
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Distinct (text, item) pairs that share a minimum hash in some window."""
+        found = []
+
+        def match(own: np.ndarray, wanted: np.ndarray, values: np.ndarray, items: np.ndarray) -> None:
+            lo, hi = np.searchsorted(values, wanted, "left"), np.searchsorted(values, wanted, "right")
+            hits = np.repeat(np.arange(len(own)), hi - lo)
+            if len(hits):
+                place = np.arange(len(hits)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[hits]
+                found.append(np.stack((own[hits], items[place]), axis=1))
+
+        values, items, likely = self.single
+        at = np.flatnonzero(likely[hashes & np.uint64(0xFFFFF)]) if len(values) else np.zeros(0, np.int64)
+        match(np.searchsorted(offsets, at, "right") - 1, hashes[at], values, items)
+        if self.partitions:
+            self._match_windows(hashes, offsets, match)
+        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+
+    def _match_windows(self, hashes: np.ndarray, offsets: np.ndarray, match: Callable[..., None]) -> None:
         counts = np.diff(offsets)
         steps = -(-counts // STEP)
         text = np.repeat(np.arange(len(counts)), steps)
         if not len(text):
-            return np.zeros((0, 2), np.int64)
+            return
         first = np.concatenate(([0], np.cumsum(steps)))
         # Every step has STEP shingles; the last of a text repeats its last shingle.
         begin = (np.arange(len(text)) - first[text]) * STEP + offsets[text]
         low = (hashes >> np.uint64(32)).astype(np.uint32)
         columns = [low[np.minimum(begin + k, offsets[text + 1] - 1)] for k in range(STEP)]
         ahead = {p: np.minimum(np.arange(len(text)) + (1 << p), first[text + 1] - 1) for p in range(max(self.partitions) + 1)}
-        found = []
         for k, (factor, offset) in enumerate(zip(_FACTORS, _OFFSETS)):
             least = columns[0] * factor ^ offset
             for column in columns[1:]:
@@ -80,12 +107,7 @@ class ItemIndex:
                     values, items, likely = self.partitions[p][k]
                     window = np.minimum(span, least[ahead[p]])  # one step more, as items begin anywhere
                     at = np.flatnonzero(likely[window & 0xFFFF])
-                    lo, hi = np.searchsorted(values, window[at], "left"), np.searchsorted(values, window[at], "right")
-                    hits = np.repeat(np.arange(len(at)), hi - lo)
-                    if len(hits):
-                        place = np.arange(len(hits)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[hits]
-                        found.append(np.stack((text[at[hits]], items[place]), axis=1))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+                    match(text[at], window[at], values, items)
 
 
 def _item_sets(items: DataFrame) -> DataFrame:

@@ -112,6 +112,16 @@ def test_leaks_match_exact_containment(spark, monkeypatch, block):
     assert {(r.doc_id, leak.item_id) for r in found for leak in r.leaks} == wanted and len(found) == len(docs)
 
 
+def test_short_items_are_found_in_long_texts():
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(5000)]
+    items = [" ".join(rng.choice(words, n)) for n in (5, 6, 7, 8, 9, 10, 11, 12) for _ in range(40)]
+    docs = [" ".join([*rng.choice(words, 400), item, *rng.choice(words, 400)]) for item in items]
+    index = decontaminate.ItemIndex(list(range(len(items))), [np.array(sorted(s), np.uint64) for s in _sets(items)])
+    found = set(map(tuple, index.candidates(*shingles(find_words(pa.array(docs)))).tolist()))
+    assert {(i, i) for i in range(len(items))} <= found
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (70, 70)], "a long, b long")
     assert {r.id: r.root for r in spread.components(links, "chain").collect()} == {**{i: 0 for i in range(41)}, 50: 50, 60: 50}
