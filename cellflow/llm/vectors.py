@@ -4,11 +4,11 @@ Each tree splits space again and again at the middle of a random direction. Vect
 go to both sides, so neighbours rarely part, and several trees find what one misses. Vectors
 that share a leaf are compared exactly, in double precision, and the links are joined into components.
 
-The trees are fitted on a sample of ``SAMPLE_ROWS`` vectors, which fixes directions and middles only;
-every vector passes through every tree.
+Vectors of each length have trees of their own, fitted on a sample of ``SAMPLE_ROWS`` of them, which fixes
+directions and middles only; every vector passes through every tree of its length.
 
-Vectors that are null or zero, or hold null or non-finite components, link with nothing; one of another
-length than most links only with equal ones. Equal vectors are compared once and counted as often as they occur.
+Vectors that are null or zero, or hold null or non-finite components, link with nothing, and vectors of
+different lengths not with each other. Equal vectors are compared once and counted as often as they occur.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,29 +115,36 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     usable = staged(spark, usable_vectors(rows, id_col, vector_col).withColumn("node", F.xxhash64("vector")), "vectors")
     # Equal vectors are one node with a weight.
     nodes = staged(spark, usable.groupBy("node").agg(F.min("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least_id")), "vector-nodes")
-    size = nodes.groupBy(F.octet_length("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = nodes.groupBy(F.octet_length("vector").alias("size")).count().where(F.col("count") > LEAF_ROWS).collect()
     id_ = named(id_col).cast("long")
     alone = rows.where(~can_link(vector_col)).select(id_.alias("id"), F.lit(0).cast("long").alias("n_links"), id_.alias("component_id"))
-    if size is None:
-        return alone
-    fitting = nodes.where(F.octet_length("vector") == size["size"])
-    sample = fitting.orderBy("node").limit(SAMPLE_ROWS).select("vector").toArrow()
-    trees = fit_trees(_unit(_matrix(sample.column("vector"))), size["count"])
+    forests = {}
+    for size, count in sizes:
+        sample = nodes.where(F.octet_length("vector") == size).orderBy("node").limit(SAMPLE_ROWS).select("vector").toArrow()
+        forests[size] = fit_trees(_unit(_matrix(sample.column("vector"))), count)
+    # The few vectors of a rare length share one leaf.
+    single = fit_trees(np.zeros((0, 1)), 0, trees=1)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            vectors = _unit(_matrix(batch.column("vector")))
-            found = [leaves(vectors, tree) for tree in trees]
-            row = np.concatenate([r for r, _ in found])
-            leaf = np.concatenate([(place << 8) | t for t, (_, place) in enumerate(found)])
+            length = pc.binary_length(batch.column("vector")).to_numpy()
+            reached, keys = [], []
+            for size in np.unique(length).tolist():
+                own = np.flatnonzero(length == size)
+                vectors = _unit(_matrix(batch.column("vector").take(pa.array(own))))
+                for t, tree in enumerate(forests.get(size, single)):
+                    row, place = leaves(vectors, tree)
+                    reached.append(own[row])
+                    keys.append((size << 32) | (place << 8) | t)
+            row, leaf = np.concatenate(reached), np.concatenate(keys)
             order = np.lexsort((leaf, row))
             at = np.searchsorted(row[order], np.arange(len(batch) + 1))
             lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(leaf[order], pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "leaves"])
 
-    inside = staged(spark, fitting.select("node", "vector", "copies").mapInArrow(placed, "node long, vector binary, copies long, leaves array<long>"), "vector-leaves")
+    inside = staged(spark, nodes.select("node", "vector", "copies").mapInArrow(placed, "node long, vector binary, copies long, leaves array<long>"), "vector-leaves")
 
     def compare(run: pa.Table) -> pa.RecordBatch | None:
         vectors = _unit(_matrix(run.column("vector")))

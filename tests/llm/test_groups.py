@@ -72,6 +72,22 @@ def test_vector_links_match_brute_force(spark, monkeypatch, block_rows):
     assert sorted((r.id, r.component_id, r.n_links) for r in found) == _classes(list(range(len(rows))), links)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for length, count in ((16, 600), (24, 500), (8, 40)):
+        centres = rng.standard_normal((20, length))
+        rows += [(centres[rng.integers(20)] + 0.05 * rng.standard_normal(length)).astype(np.float32).tolist() for _ in range(count)]
+    found = vectors.link_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")).collect()
+    links = []
+    for length in (16, 24, 8):
+        own = [i for i, row in enumerate(rows) if len(row) == length]
+        unit = np.array([rows[i] for i in own])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        links += [(own[i], own[j]) for i, j in np.argwhere(np.tril(unit @ unit.T >= 0.95, -1))]
+    assert sorted((r.id, r.component_id, r.n_links) for r in found) == _classes(list(range(len(rows))), links)
+
+
 def test_repeats_match_brute_force(spark):
     rng = np.random.default_rng(5)
     passages = ["".join(rng.choice(list("abcdefgh "), 300)) for _ in range(5)]
