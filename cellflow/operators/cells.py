@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8, quoted
@@ -32,11 +33,17 @@ def range_scan(cells: DataFrame, source: str, start: str, stop: str) -> DataFram
     """Cells of ``source`` with ``start <= row_key < stop``, compared as unsigned bytes.
 
     The bounds are UTF-8 encoded. Malformed keys inside the byte range are kept.
-    Both predicates are pushed to the Parquet scan.
+    Both predicates are pushed to the Parquet scan. Cells that have a ``partition_path``, the first
+    characters of their key, are read from the partitions of the range only.
     """
-    lo = F.lit(bytearray(start.encode("utf-8")))
-    hi = F.lit(bytearray(stop.encode("utf-8")))
-    return cells.where((F.col("source_table") == source) & (F.col("row_key") >= lo) & (F.col("row_key") < hi))
+    decoded = isinstance(cells.schema["row_key"].dataType, StringType)
+    lo, hi = (F.lit(bound if decoded else bytearray(bound.encode("utf-8"))) for bound in (start, stop))
+    scoped = cells.where((F.col("source_table") == source) & (F.col("row_key") >= lo) & (F.col("row_key") < hi))
+    if "partition_path" not in cells.columns:
+        return scoped
+    # A month is never longer than the key's first seven characters, and a prefix sorts before its key.
+    part = F.col("partition_path")
+    return scoped.where((part >= start[: len("yyyy-MM")]) & (part <= stop))
 
 
 def field_predicate(fields: Sequence[Field]) -> Column:

@@ -363,7 +363,10 @@ def target_layouts(tasks: DataFrame, fields: DataFrame, sources: DataFrame) -> D
     fixed = (
         t.where(creating)
         .groupBy("target_datasource", "target_table")
-        .agg(F.min_by("columns", F.struct("created_at", "task_id")).alias("expected"))
+        .agg(
+            F.min_by("columns", F.struct("created_at", "task_id")).alias("expected"),
+            F.min(F.struct("created_at", "task_id")).alias("creator"),
+        )
     )
     out = t.join(fixed, ["target_datasource", "target_table"], "left")
     mismatch = creating & (F.col("columns") != F.col("expected"))
@@ -371,8 +374,13 @@ def target_layouts(tasks: DataFrame, fields: DataFrame, sources: DataFrame) -> D
 
 
 def schema_mismatch(tasks: DataFrame, fields: DataFrame, sources: DataFrame) -> DataFrame:
-    """Valid tasks whose target was already created with another column list."""
-    return target_layouts(tasks, fields, sources).where("mismatch").select(
+    """Tasks with a valid field list whose target an earlier task creates with another one.
+
+    A task whose source holds no cells creates no target, but its list is checked like any other.
+    """
+    later = F.struct("created_at", "task_id") > F.col("creator")
+    differs = F.col("is_valid") & later & (F.col("columns") != F.col("expected"))
+    return target_layouts(tasks, fields, sources).where(differs).select(
         "task_id", "expected", F.col("columns").alias("found")
     )
 

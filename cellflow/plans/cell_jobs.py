@@ -301,4 +301,7 @@ def wide_pivot_all(spark: SparkSession, tables_dir: str, source: str = KILN) ->
     named = cells.where(K.is_valid_key(decode_utf8(F.col("row_key")))).select(F.concat_ws(":", "family", "qualifier"))
     names = sorted(r[0] for r in named.distinct().collect())
     per_key = valid.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("name", "cell_value"))).alias("m"))
-    return C.key_columns(per_key.select("row_key", *[F.col("m")[n].alias(n) for n in names]))
+    # Names can differ only in case, so the columns are never looked up by name again.
+    k = F.col("row_key")
+    keys = [K.record_key(k).alias("record_key"), K.partition_path(k).alias("partition_path"), k.alias("rowKey")]
+    return per_key.select(*keys, *[F.col("m")[n].alias(n) for n in names])

@@ -18,6 +18,7 @@ from cellflow.plans import cell_jobs as CJ
 from cellflow.plans import duck as D
 from cellflow.plans import task_jobs as TJ
 from cellflow.sources.catalog import new_work_dir, read_cells, read_table
+from cellflow.sources.folders import remove_own_folder
 from cellflow.sources.tables import read_keyed
 
 STUCK_AS_OF = "2025-01-01 00:00:00"
@@ -184,11 +185,14 @@ def resume_unfinished(spark: SparkSession, tables_dir: str, root: str | None = N
     """Rerun every task whose latest logged run did not finish as done.
 
     ``root`` holds the targets and the ledger of the earlier runs. Without one, a new folder is filled
-    with what a run of all tasks leaves and with the logged events, and the tasks are rerun over these.
+    with the targets that a run of all tasks leaves and with the logged events, and the tasks are rerun
+    over these. Tasks that finished get no new run.
     """
     base = root or new_work_dir(spark, "backfill-resume")
     if root is None:
         run_every_task(spark, tables_dir, base)
+        # Only the targets are wanted: the ledger starts with the runs that were really logged.
+        remove_own_folder(spark, B.ledger_path(base))
         B.append_events(spark, base, read_table(spark, tables_dir, "run_events"))
     return B.resume_failed_runs(
         read_cells(spark, tables_dir),

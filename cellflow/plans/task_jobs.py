@@ -198,18 +198,19 @@ FROM {_LISTS} GROUP BY ALL HAVING count(DISTINCT columns) > 1
 
 
 def mismatched_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid tasks whose target was already created with another column list."""
+    """Tasks with a valid field list whose target an earlier task creates with another one."""
     cells = read_cells(spark, tables_dir)
     return T.schema_mismatch(_tasks(spark, tables_dir), _fields(spark, tables_dir), cells)
 
 
 MISMATCHED_SCHEMAS_SQL = f"""
 WITH v AS ({FIELD_LIST_CHECKS_SQL}),
-c AS (SELECT l.*, v.is_valid AND EXISTS (SELECT 1 FROM cell_dump d WHERE d.source_table = t.source_table) AS creating
+c AS (SELECT l.*, v.is_valid, v.is_valid AND EXISTS (SELECT 1 FROM cell_dump d WHERE d.source_table = t.source_table) AS creating
       FROM {_LISTS} l JOIN v USING (task_id) JOIN flow_tasks t USING (task_id)),
-fixed AS (SELECT target_datasource, target_table, arg_min(columns, (created_at, task_id)) AS expected FROM c WHERE creating GROUP BY ALL)
+fixed AS (SELECT target_datasource, target_table, arg_min(columns, (created_at, task_id)) AS expected,
+            min((created_at, task_id)) AS creator FROM c WHERE creating GROUP BY ALL)
 SELECT c.task_id, fixed.expected, c.columns AS found FROM c JOIN fixed USING (target_datasource, target_table)
-WHERE c.creating AND c.columns <> fixed.expected
+WHERE c.is_valid AND (c.created_at, c.task_id) > fixed.creator AND c.columns <> fixed.expected
 """
 
 

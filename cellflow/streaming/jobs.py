@@ -19,14 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 from cellflow.functions import keys as K
@@ -34,9 +31,11 @@ from cellflow.functions.text import decode_utf8
 from cellflow.operators import cells as C
 from cellflow.operators import trips as TR
 from cellflow.plans import cell_jobs as CJ
+from cellflow.plans.backfill import EVENT_SCHEMA, target_schema
 from cellflow.sources.catalog import CELL_SCHEMA, new_work_dir, read_stream
-from cellflow.sources.tables import ensure_table, read_keyed, remove_own_folder, upsert
-from cellflow.streaming.upserts import run_to_end, upsert_batches
+from cellflow.sources.folders import remove_own_folder
+from cellflow.sources.tables import ensure_table, read_keyed, upsert
+from cellflow.streaming.upserts import batch_label, run_to_end, upsert_batches
 
 TRIP_SCHEMA = StructType(
     [
@@ -55,20 +54,6 @@ TRIP_SCHEMA = StructType(
     ]
 )
 
-EVENT_SCHEMA = StructType(
-    [
-        StructField("event_id", LongType()),
-        StructField("task_id", LongType()),
-        StructField("task_uuid", StringType()),
-        StructField("seq", IntegerType()),
-        StructField("execute_state", IntegerType()),
-        StructField("execute_time", TimestampType()),
-        StructField("complete_time", TimestampType()),
-        StructField("deburring", BooleanType()),
-        StructField("logged_at", TimestampType()),
-    ]
-)
-
 # Runs are spread over this many ledger partitions by task id.
 LEDGER_BUCKETS = 64
 
@@ -229,18 +214,20 @@ SELECT DISTINCT source_table, row_key, family, qualifier, version, cell_value, r
 """
 
 
-def quarantine_batch(batch: DataFrame, path: str) -> None:
+def quarantine_batch(batch: DataFrame, path: str, label: str | None = None) -> None:
     upsert(
         bad_key_cells(batch),
         path,
         keys=["row_key", "family", "qualifier", "version"],
         partition_by="source_table",
+        unique_batch=True,
+        label=label,
     )
 
 
 def divert_bad_keys(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Write every cell with a malformed key to the quarantine table at ``path``, once per cell."""
-    run_to_end(stream, lambda batch, _: quarantine_batch(batch, path), checkpoint)
+    run_to_end(stream, lambda batch, n: quarantine_batch(batch, path, batch_label(batch, n)), checkpoint)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -253,7 +240,13 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def extract_batch(
-    batch: DataFrame, source: str, fields: Sequence[tuple[str, str]], state_path: str, table_path: str, quarantine_path: str
+    batch: DataFrame,
+    source: str,
+    fields: Sequence[tuple[str, str]],
+    state_path: str,
+    table_path: str,
+    quarantine_path: str,
+    label: str | None = None,
 ) -> None:
     """Apply one batch of raw cells to the wide table of ``source`` for ``fields``.
 
@@ -261,10 +254,11 @@ def extract_batch(
     into a long table of the newest version per (key, field); the wide rows of
     the keys the batch touched are then rebuilt from it and upserted whole, so
     a late cell changes only its own column and a lower version changes nothing.
+    ``label`` names the batch, so that each of the three tables stores it once.
     """
     spark = batch.sparkSession
     selected = C.select_columns(batch.where(F.col("source_table") == source), list(fields))
-    quarantine_batch(selected, quarantine_path)
+    quarantine_batch(selected, quarantine_path, label)
     text = decode_utf8(F.col("row_key"))
     good = selected.where(K.is_valid_key(text)).select(
         K.record_key(text).alias("record_key"),
@@ -278,7 +272,7 @@ def extract_batch(
     staged = new_work_dir(spark, "extract-batch")
     good.write.parquet(staged)
     good = spark.read.schema(good.schema).parquet(staged)
-    upsert(good, state_path, keys=["record_key", "family", "qualifier"], partition_by="partition_path", order=["version"])
+    upsert(good, state_path, keys=["record_key", "family", "qualifier"], partition_by="partition_path", order=["version"], label=label)
     touched = good.select("partition_path", "record_key").distinct()
     months = [r[0] for r in touched.select("partition_path").distinct().collect()]
     if not months:
@@ -288,16 +282,10 @@ def extract_batch(
     cells = state.join(touched, ["partition_path", "record_key"], "left_semi")
     names = [q for _, q in fields]
     wide = C.key_columns(C.pivot_latest(cells, names))
-    upsert(wide, table_path, keys=["record_key"], partition_by="partition_path")
+    upsert(wide, table_path, keys=["record_key"], partition_by="partition_path", unique_batch=True, label=label)
     remove_own_folder(spark, staged)
 
 
-def wide_schema(names: Sequence[str]) -> StructType:
-    """Columns of a wide target: the three key columns, then one nullable string per field."""
-    fixed = [StructField(c, StringType(), False) for c in K.RESERVED_COLUMNS]
-    return StructType(fixed + [StructField(n, StringType(), True) for n in names])
-
-
 def stream_extract(
     spark: SparkSession,
     tables_dir: str,
@@ -310,11 +298,11 @@ def stream_extract(
     base = _root(spark, root, "extract-stream")
     table_path, state_path, quarantine_path = f"{base}/table", f"{base}/_cells", f"{base}/_quarantine"
     names = [q for _, q in fields]
-    ensure_table(spark, table_path, wide_schema(names))
+    ensure_table(spark, table_path, target_schema(names))
     stream = _input_stream(spark, tables_dir, "cell_dump", CELL_SCHEMA, files_per_batch)
     run_to_end(
         stream,
-        lambda batch, _: extract_batch(batch, source, fields, state_path, table_path, quarantine_path),
+        lambda batch, n: extract_batch(batch, source, fields, state_path, table_path, quarantine_path, batch_label(batch, n)),
         f"{base}/_checkpoint",
     )
     return read_keyed(spark, table_path).select("record_key", "partition_path", "rowKey", *names)

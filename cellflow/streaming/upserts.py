@@ -1,9 +1,9 @@
 """Structured Streaming sinks that keep keyed Parquet tables current.
 
-Every micro-batch is applied with :func:`cellflow.sources.tables.upsert`, which
-is idempotent: replaying a batch after a failure, which ``foreachBatch`` may do,
-leaves the same rows. The checkpoint records which input files were consumed,
-so a restart resumes where the last completed batch ended.
+Every micro-batch is stored by :func:`cellflow.sources.tables.upsert` as files of its own, labelled with the
+stream and the batch number. A batch that ``foreachBatch`` delivers again after a failure is already there
+and is not written again, and no batch rewrites an older one's files. The checkpoint records which input
+files were consumed, so a restart resumes where the last completed batch ended.
 """
 
 from __future__ import annotations
@@ -50,6 +50,16 @@ def run_to_end(stream: DataFrame, on_batch: BatchFunction, checkpoint: str, outp
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def batch_label(batch: DataFrame, batch_id: int) -> str | None:
+    """A name for one micro-batch that stays the same when it is delivered again.
+
+    It holds the stream's id from its checkpoint, so streams that share a table, or a stream begun anew,
+    never take each other's batches for their own. None outside a streaming query.
+    """
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return stream_id and f"{stream_id}-{batch_id}"
+
+
 def upsert_batches(
     path: str,
     keys: Sequence[str],
@@ -61,6 +71,6 @@ def upsert_batches(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare is not None else batch
-        upsert(rows, path, keys=keys, partition_by=partition_by, order=order)
+        upsert(rows, path, keys=keys, partition_by=partition_by, order=order, label=batch_label(batch, batch_id))
 
     return on_batch

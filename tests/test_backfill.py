@@ -111,14 +111,14 @@ def _config(spark, tasks, fields):
 
 def test_one_unwritable_target_stops_no_other(spark, scratch, monkeypatch):
     tasks, fields = _config(spark, [(1, "good", None), (2, "broken", None), (3, "fine", None)], [(i, "m", "value") for i in (1, 2, 3)])
-    write = B.upsert
+    move = B.adopt_batch
 
-    def refuse(rows, path, **options):
+    def refuse(spark, folder, path):
         if path.endswith("/broken"):
             raise OSError("made up for the test: no space left")
-        write(rows, path, **options)
+        return move(spark, folder, path)
 
-    monkeypatch.setattr(B, "upsert", refuse)
+    monkeypatch.setattr(B, "adopt_batch", refuse)
     report = {r.task_id: (r.final_state, r.rows_written) for r in B.run_tasks(_cells(spark), tasks, fields, scratch).collect()}
     assert report == {1: (2, 2), 2: (3, 0), 3: (2, 2)}
     assert read_keyed(spark, f"{scratch}/ods/fine").count() == 2
@@ -162,3 +162,20 @@ def test_configured_task_runs_in_its_zone_and_field_order(spark, scratch):
     assert len(RJ.run_configured(spark, scratch, task_id=5).collect()) == 2
     with pytest.raises(KeyError):
         RJ.run_configured(spark, scratch, task_id=99)
+
+
+def test_jobs_do_not_grow_with_targets(spark, scratch):
+    def jobs(run):
+        before = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        assert {r.final_state for r in run().collect()} == {2}
+        return len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before)
+
+    def backfill(targets, root):
+        tasks, fields = _config(spark, [(i, f"t{i}", None) for i in range(targets)], [(i, "m", "value") for i in range(targets)])
+        return lambda: B.run_tasks(_cells(spark), tasks, fields, root, count_new=True)
+
+    few, many = jobs(backfill(3, f"{scratch}/few")), jobs(backfill(40, f"{scratch}/many"))
+    assert many <= few + 1
+    assert read_keyed(spark, f"{scratch}/many/ods/t39").count() == 2
+    again = backfill(40, f"{scratch}/many")().collect()
+    assert {(r.rows_inserted, r.rows_replaced) for r in again} == {(0, 2)}
