@@ -101,6 +101,11 @@ def find_words(texts: pa.Array) -> Words:
     return Words(run_hashes(sums, starts, ends), np.searchsorted(starts, at), starts, ends, sums, data, at)
 
 
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums over bytes, from which :func:`run_hashes` takes the hash of any run of them."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data))[: len(data)], dtype=np.uint64)))
+
+
 def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the runs of bytes from ``starts`` to before ``ends``; equal runs have equal hashes."""
     return mixed((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts])
