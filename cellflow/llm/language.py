@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.llm.words import mixed, named, run_hashes, running_sums, slices, text_bytes
+from cellflow.llm.words import named, run_hashes, running_sums, slices, text_bytes
 from cellflow.sources.catalog import read_table, staged
 
 #: Outcomes of each softmax, as a power of two.
@@ -33,11 +33,17 @@ BITS = 6
 OUTCOMES = 1 << BITS
 #: Rows of the two weight tables.
 CLASS_ROWS, GROUP_ROWS = 1 << 14, 1 << 15
+#: Gradients of rows that occur up to so often in a step are added together.
+SHORT_RUN = 12
+#: Larger sums of weights count as this, so that no power of e overflows.
+LARGEST_LOGIT = np.float32(60)
 #: Letters at the end of a word that give its class.
 ENDING_BYTES = 3
 #: Tokens per gradient step.
-STEP_TOKENS = 1024
+STEP_TOKENS = 2048
 RATE = 0.5
+#: Tokens a training task should see at least, as each returns some megabytes of changes.
+TASK_TOKENS = 4_000_000
 #: Rows of a table that travel together.
 CHUNK_ROWS = 256
 #: Changes of one chunk are added up in so many branches first.
@@ -48,6 +54,8 @@ COUNTED_TOGETHER = 1 << 22
 FREQUENT_WORDS = 1 << 17
 
 _END = np.uint64(0x5851F42D4C957F2D)
+_CLASS_SHIFT, _GROUP_SHIFT = (np.uint64(65 - rows.bit_length()) for rows in (CLASS_ROWS, GROUP_ROWS))
+_ONES = np.ones(STEP_TOKENS * 8, np.float32)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -87,7 +95,7 @@ def tokens(texts: pa.Array) -> Tokens:
 
 
 def features(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the class table and of the group table for every token, one column per feature."""
+    """Rows of the class table and of the group table for every token, one line per feature."""
     place = np.arange(len(t.word)) - np.repeat(t.at[:-1], np.diff(t.at))
 
     def back(values: np.ndarray, k: int) -> np.ndarray:
@@ -99,37 +107,56 @@ def features(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
     contexts += [back(t.ending, k) * _SEEDS[2 + k] for k in (1, 2, 3)]
     own_class = (t.leaf >> BITS).astype(np.uint64)
     # Row 0, and the first rows of the group table, hold what is true without any context.
-    classes, groups = np.zeros((len(t.word), 6), np.int64), np.zeros((len(t.word), 4), np.int64)
-    groups[:, 0] = own_class
+    classes, groups = np.zeros((6, len(t.word)), np.uint16), np.zeros((4, len(t.word)), np.uint16)
+    groups[0] = own_class
     for k, context in enumerate(contexts):
-        classes[:, k + 1] = np.maximum(mixed(context) & np.uint64(CLASS_ROWS - 1), 1)
+        classes[k + 1] = np.maximum(context >> _CLASS_SHIFT, 1)
     for k, context in enumerate(contexts[1:4]):
-        groups[:, k + 1] = np.maximum(mixed(context + own_class * _SEEDS[7]) & np.uint64(GROUP_ROWS - 1), OUTCOMES)
+        groups[k + 1] = np.maximum((context + own_class * _SEEDS[7]) >> _GROUP_SHIFT, OUTCOMES)
     return classes, groups
 
 
-def _log_softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = table[rows[:, 0]]
-    for k in range(1, rows.shape[1]):
-        logits += table[rows[:, k]]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+def _logits(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    logits = table.take(rows[0], axis=0)
+    for row in rows[1:]:
+        logits += table.take(row, axis=0)
+    return np.minimum(logits, LARGEST_LOGIT, out=logits)
+
+
+def log_softmax(table: np.ndarray, rows: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+    """Natural log of each token's probability of its outcome."""
+    logits = _logits(table, rows)
+    return logits[np.arange(len(outcome)), outcome] - np.log(np.exp(logits) @ _ONES[:OUTCOMES])
+
+
+def _row_sums(gradient: np.ndarray, token: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of the gradients of each run of tokens: short runs together, long ones by a product each."""
+    total = gradient[token[begins]]
+    more, k = np.flatnonzero(sizes > 1), 1
+    while len(more) and k < SHORT_RUN:
+        total[more] += gradient[token[begins[more] + k]]
+        k += 1
+        more = more[sizes[more] > k]
+    for run, begin, size in zip(more.tolist(), begins[more].tolist(), sizes[more].tolist()):
+        total[run] += _ONES[: size - k] @ gradient[token[begin + k : begin + size]]
+    return total
 
 
 def _improve(table: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.ndarray, outcome: np.ndarray) -> None:
     """One gradient step on a batch of tokens; each row's steps shrink as its gradients add up."""
-    gradient = np.exp(_log_softmax(table, rows))
-    gradient[np.arange(len(rows)), outcome] -= 1
+    gradient = np.exp(_logits(table, rows))
+    gradient /= (gradient @ _ONES[:OUTCOMES])[:, None]
+    gradient[np.arange(len(outcome)), outcome] -= 1
     flat = rows.ravel()
     order = np.argsort(flat, kind="stable")
     ranked = flat[order]
     begins = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    sizes = np.diff(np.append(begins, len(ranked)))
     used = ranked[begins]
-    total = np.add.reduceat(gradient[order // rows.shape[1]], begins, axis=0)
-    squares[used] += np.square(total).sum(axis=1)
-    seen[used] += np.diff(np.append(begins, len(ranked)))
-    table[used] -= RATE * total / np.sqrt(squares[used] + 1e-6)[:, None]
+    total = _row_sums(gradient, order % len(outcome), begins, sizes)
+    squares[used] += np.einsum("ij,ij->i", total, total)
+    seen[used] += sizes
+    table[used] -= total * (RATE / np.sqrt(squares[used] + 1e-6))[:, None]
 
 
 @dataclass
@@ -149,9 +176,9 @@ class Model:
         by_class, by_group = features(t)
         for lo in range(0, len(out), STEP_TOKENS):
             step = slice(lo, lo + STEP_TOKENS)
-            each, leaf = np.arange(len(out[step])), t.leaf[step]
-            out[step] += _log_softmax(self.classes, by_class[step])[each, leaf >> BITS]
-            out[step] += _log_softmax(self.groups, by_group[step])[each, leaf & (OUTCOMES - 1)]
+            leaf = t.leaf[step]
+            out[step] = log_softmax(self.classes, by_class[:, step], leaf >> BITS)
+            out[step] += log_softmax(self.groups, by_group[:, step], leaf & (OUTCOMES - 1))
         return out
 
 
@@ -183,28 +210,31 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(counted, "word long, leaf int, n long").groupBy("word").agg(F.min("leaf").alias("leaf"), F.sum("n").alias("n"))
 
 
-def _summed(parts: DataFrame, *keys: str) -> DataFrame:
-    """Add up changes of the same chunk. One chunk's rows pass one by one, so their number doesn't matter."""
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, seen, change = None, None, None
-
-        def total() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"branch": [now[0]], "chunk": [now[1]], "seen": [seen.tobytes()], "change": [change.astype(np.float32).tobytes()]}, _CHANGES)
+def _averaged(parts: DataFrame, *keys: str) -> DataFrame:
+    """Average changes of the same chunk. Its parts pass one by one, so their number doesn't matter."""
 
+    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, seen, total = None, None, None
         for batch in batches:
             for row in batch.to_pylist():
-                n, d = np.frombuffer(row["seen"], np.float64), np.frombuffer(row["change"], np.float32)
+                n = np.frombuffer(row["seen"], np.float64)
+                change = np.frombuffer(row["change"], np.float16).reshape(len(n), -1) * n[:, None]
                 if now == (row["branch"], row["chunk"]):
-                    seen, change = seen + n, change + d
+                    seen, total = seen + n, total + change
                     continue
                 if now is not None:
-                    yield total()
-                now, seen, change = (row["branch"], row["chunk"]), n, d.astype(np.float64)
+                    yield _packed(*now, seen, total / np.maximum(seen, 1)[:, None])
+                now, seen, total = (row["branch"], row["chunk"]), n, change
         if now is not None:
-            yield total()
+            yield _packed(*now, seen, total / np.maximum(seen, 1)[:, None])
+
+    return parts.repartition(*keys).sortWithinPartitions("branch", "chunk").mapInArrow(averaged, _CHANGES_DDL)
+
 
-    return parts.repartition(*keys).sortWithinPartitions("branch", "chunk").mapInArrow(added, _CHANGES_DDL)
+def _packed(branch: int, chunk: int, seen: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    """What one task, or several, changed in a chunk of rows, and how many tokens each row saw."""
+    columns = {"branch": [branch], "chunk": [chunk], "seen": [seen.tobytes()], "change": [change.astype(np.float16).tobytes()]}
+    return pa.RecordBatch.from_pydict(columns, _CHANGES)
 
 
 _CHANGES = pa.schema([("branch", pa.int32()), ("chunk", pa.int32()), ("seen", pa.binary()), ("change", pa.binary())])
@@ -221,24 +251,22 @@ def train(texts: DataFrame, start: Model | None = None) -> Model:
         for _, t in _token_batches(batches):
             outcomes = (t.leaf >> BITS, t.leaf & (OUTCOMES - 1))
             for k, rows in enumerate(features(t)):
-                for lo in range(0, len(rows), STEP_TOKENS):
+                for lo in range(0, len(t.word), STEP_TOKENS):
                     step = slice(lo, lo + STEP_TOKENS)
-                    _improve(tables[k], squares[k], seen[k], rows[step], outcomes[k][step])
+                    _improve(tables[k], squares[k], seen[k], rows[:, step], outcomes[k][step])
         weight = np.concatenate(seen)
         if not weight.any():
             return
-        change = np.concatenate((tables[0] - start.classes, tables[1] - start.groups)) * weight[:, None].astype(np.float32)
+        change = np.concatenate((tables[0] - start.classes, tables[1] - start.groups))
         branch = int(weight.sum()) % BRANCHES
         for chunk, lo in enumerate(range(0, len(weight), CHUNK_ROWS)):
-            part = slice(lo, lo + CHUNK_ROWS)
-            yield pa.RecordBatch.from_pydict({"branch": [branch], "chunk": [chunk], "seen": [weight[part].tobytes()], "change": [change[part].tobytes()]}, _CHANGES)
+            yield _packed(branch, chunk, weight[lo : lo + CHUNK_ROWS], change[lo : lo + CHUNK_ROWS])
 
-    parts = _summed(texts.select("text").mapInArrow(improved, _CHANGES_DDL), "branch", "chunk")
-    rows = _summed(parts.withColumn("branch", F.lit(0)), "chunk").toArrow()
+    parts = _averaged(texts.select("text").mapInArrow(improved, _CHANGES_DDL), "branch", "chunk")
+    rows = _averaged(parts.withColumn("branch", F.lit(0)), "chunk").toArrow()
     weights = np.concatenate((start.classes, start.groups))
-    for chunk, seen, change in zip(*(rows.column(c).to_pylist() for c in ("chunk", "seen", "change"))):
-        total = np.maximum(np.frombuffer(seen, np.float64), 1)[:, None]
-        weights[chunk * CHUNK_ROWS : (chunk + 1) * CHUNK_ROWS] += np.frombuffer(change, np.float32).reshape(-1, OUTCOMES) / total
+    for chunk, change in zip(rows.column("chunk").to_pylist(), rows.column("change").to_pylist()):
+        weights[chunk * CHUNK_ROWS : (chunk + 1) * CHUNK_ROWS] += np.frombuffer(change, np.float16).reshape(-1, OUTCOMES)
     return Model(weights[:CLASS_ROWS], weights[CLASS_ROWS:])
 
 
@@ -263,7 +291,7 @@ def score_texts(rows: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").toArrow()
     order = np.argsort(top.column("word").to_numpy())
     frequent, log_count = top.column("word").to_numpy()[order], np.log10(top.column("n").to_numpy()[order] + 1)
-    model = train(training)
+    model = train(training.coalesce(max(1, train_tokens // TASK_TOKENS)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, t in _token_batches(batches):

@@ -49,7 +49,9 @@ def test_probabilities_of_a_softmax_add_up():
     rng = np.random.default_rng(4)
     table = rng.standard_normal((language.CLASS_ROWS, language.OUTCOMES)).astype(np.float32)
     by_class, _ = language.features(language.tokens(pa.array(["some words in a row", "", "more"])))
-    assert np.allclose(np.exp(language._log_softmax(table, by_class)).sum(axis=1), 1, atol=1e-5)
+    tokens = by_class.shape[1]
+    each = [np.exp(language.log_softmax(table, by_class, np.full(tokens, k))) for k in range(language.OUTCOMES)]
+    assert tokens == 9 and np.allclose(np.sum(each, axis=0), 1, atol=1e-5)
 
 
 def test_context_helps_on_held_out_documents(spark, data_root):
