@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.functions.keys import format_key, utc_wall_clock
 from cellflow.llm.spread import attached
 from cellflow.llm.words import named
 from cellflow.sources.catalog import new_work_dir, read_table
@@ -31,8 +32,8 @@ _VERSION = "WARC/1.1"
 def record_chunks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table: record_id, chunk_no, chunk, and what the record's headers need.
 
-    A payload is also cut inside anything that looks like the start of a record, so a reader may cut an
-    archive at record starts. Revisits have one empty chunk.
+    A payload is also cut inside every ``WARC/1.1`` it holds, so no chunk can look like the start of a record,
+    whatever stands around it, and a reader may cut an archive at record starts. Revisits have one empty chunk.
     """
     text = F.coalesce(named(payload_col).cast("string"), F.lit(""))
     payload = text.cast("binary")
@@ -45,7 +46,7 @@ def record_chunks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     ).withColumn("shared", F.when(F.col("payload_bytes") >= LEAST_SHARED, F.col("digest")))
     first = rows.where("shared is not null").groupBy("shared").agg(F.min("id").alias("first_id"))
     is_revisit = F.coalesce(F.col("id") != F.col("first_id"), F.col("first_id").isNotNull())
-    parts = F.transform(F.split("text", rf"(?<=\r\n{_VERSION[:5]})(?={_VERSION[5:]}\r\n)"), lambda part: part.cast("binary"))
+    parts = F.transform(F.split("text", f"(?<={_VERSION[:5]})(?={_VERSION[5:]})"), lambda part: part.cast("binary"))
     cut = F.flatten(
         F.transform(
             parts,
@@ -77,7 +78,7 @@ def write_archives(chunks: DataFrame, path: str) -> None:
         F.lit(f"{_VERSION}\r\n"),
         header("WARC-Type", kind),
         header("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.when(first, F.col("record_id")).otherwise(F.expr("uuid()")), F.lit(">"))),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", F.concat(F.translate(format_key(utc_wall_clock(F.current_timestamp())), " ", "T"), F.lit("Z"))),
         header("WARC-Target-URI", F.col("url"), first & (F.col("url") != "")),
         header("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), F.col("refers_to").isNotNull()),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest")), first),

@@ -133,7 +133,7 @@ def test_short_items_are_found_in_long_texts():
     words = [f"w{k}" for k in range(5000)]
     items = [" ".join(rng.choice(words, n)) for n in (5, 6, 7, 8, 9, 10, 11, 12) for _ in range(40)]
     docs = [" ".join([*rng.choice(words, 400), item, *rng.choice(words, 400)]) for item in items]
-    index = decontaminate.ItemIndex(list(range(len(items))), [np.array(sorted(s), np.uint64) for s in _sets(items)])
+    index = decontaminate.ItemIndex(list(range(len(items))), [np.array(sorted(s), np.uint64) for s in _sets(items)], [len(t.split()) for t in items])
     found = set(map(tuple, index.candidates(*shingles(find_words(pa.array(docs)))).tolist()))
     assert {(i, i) for i in range(len(items))} <= found
 
@@ -161,3 +161,19 @@ def test_every_stage_takes_odd_rows(spark, sf001):
                 assert out.columns == docs.columns
         if kept["tokens"]:
             assert kept == {"toxicity": 6, "near_duplicates": 4, "decontamination": 6, "secrets": 6, "tokens": 6}
+
+
+def test_items_of_a_few_words_are_found_inside_long_documents(spark):
+    # Made-up items of one to five words.
+    items = [(1, "Paris"), (2, "red fox"), (3, "the red fox"), (4, "a b c d"), (5, "a b c d e"), (6, "?!"), (7, "red fox")]
+    filler = " ".join(f"w{k}" for k in range(3000))
+    docs = {
+        1: f"{filler} the red, FOX {filler}", 2: f"{filler} a b c d e {filler}", 3: "paris", 4: f"{filler} red {filler} fox", 5: f"parisian a b c {filler}",
+        6: "red fox", 7: "", 8: None, 9: f"x a b c d",
+    }
+    wanted = {1: {2, 3, 7}, 2: {4, 5}, 3: {1}, 6: {2, 7}, 9: {4}}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    for least in (1, 3):
+        found = {r.doc_id: {leak.item_id for leak in r.leaks} for r in decontaminate.with_leaks(table, benchmark, least_words=least).collect()}
+        assert found == {d: {i for i in wanted.get(d, ()) if len(items[i - 1][1].split()) >= least} for d in docs}
