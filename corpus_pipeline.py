@@ -20,6 +20,8 @@ from cellflow.llm import bpe, decontaminate, jaccard, secrets, toxicity
 from cellflow.sources.catalog import read_table, staged
 
 REDACTED = "[secret]"
+#: A document that holds a shorter benchmark item stays: a few words in a row occur anywhere.
+LEAST_ITEM_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any benchmark item."""
-    return decontaminate.with_leaks(docs, read_table(spark, tables_dir, "benchmark")).where(F.size("leaks") == 0).select(docs.columns)
+    """Documents without any benchmark item of at least ``LEAST_ITEM_WORDS`` words."""
+    return decontaminate.with_leaks(docs, read_table(spark, tables_dir, "benchmark"), least_words=LEAST_ITEM_WORDS).where(F.size("leaks") == 0).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
