@@ -15,6 +15,8 @@ Everything runs on built-in functions. Positions count code points from 0, ends
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,38 @@ PLACEHOLDERS = (
 _PLACEHOLDER = rf"(?i)^[._/+=-]*(?:(?:{'|'.join(sorted(PLACEHOLDERS, key=len, reverse=True))})[._/+=-]*){{1,12}}$|^(.)\1*$|(?-i:EXAMPLE(?:KEY)?)$"
 
 
+#: Items of an array that are added up one after another before a new block begins.
+_BLOCK = 128
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For an array of whole numbers from 0 on: each one combined with all before it, such as running sums.
+
+    Appending to an array copies it, so the time for one long array would grow with its square. Blocks are
+    kept short, and what lies before each of them is combined first.
+    """
+
+    def along(items: Column, start: Column) -> Column:
+        return F.aggregate(items, F.array(start), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        before = F.slice(along(totals, F.lit(0)), 1, F.size(blocks))
+        each = F.transform(F.arrays_zip(blocks.alias("block"), before.alias("before")), lambda b: F.slice(along(b["block"], b["before"]), 2, _BLOCK))
+        return F.flatten(each)
+
+    def cut(items: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(_BLOCK))
+        return F.transform(starts, lambda at: F.slice(items, at + 1, _BLOCK))
+
+    return given(given(values, cut), joined)
+
+
 def _candidates(text: Column, kind: str) -> Column:
     """Candidates of one kind: an array of (kind_no, start, end, value_start, value_end, value).
 
@@ -58,16 +92,16 @@ def _candidates(text: Column, kind: str) -> Column:
         F.regexp_extract_all(text, F.lit(rf"\G([\s\S]*?)({pattern})"), F.lit(2)).alias("match"),
         F.regexp_extract_all(text, F.lit(rf"\G([\s\S]*?)({pattern})"), F.lit(3)).alias("value"),
     )
-    sizes = F.transform(parts, lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("match"), F.length(p["value"]).alias("size"), p["value"].alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value_start:int,value:string>>").alias("found"))
+    sizes = F.transform(parts, lambda p: F.struct((F.length(p["gap"]) + F.length(p["match"])).alias("step"), F.length(p["match"]).alias("match"), F.length(p["value"]).alias("size"), p["value"].alias("value")))
+
+    def placed(p: Column, end: Column) -> Column:
+        return F.struct((end - p["match"]).alias("start"), F.lit(number).alias("kind"), end.alias("end"), (end - p["size"]).alias("value_start"), p["value"].alias("value"))
 
-    def step(state: Column, p: Column) -> Column:
-        end = state["at"] + p["gap"] + p["match"]
-        found = F.struct((end - p["match"]).alias("start"), F.lit(number).alias("kind"), end.alias("end"), (end - p["size"]).alias("value_start"), p["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(p["size"] >= least, F.concat(state["found"], F.array(found))).otherwise(state["found"]).alias("found"))
+    def found(all_sizes: Column) -> Column:
+        ends = running(F.transform(all_sizes, lambda p: p["step"]), lambda a, b: a + b)
+        return F.filter(F.zip_with(all_sizes, ends, placed), lambda one: one["end"] - one["value_start"] >= least)
 
-    found = F.aggregate(sizes, start, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(start["found"])
+    return F.when(text.rlike(pattern), given(sizes, found)).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value_start:int,value:string>>"))
 
 
 def has_candidate(text: Column) -> Column:

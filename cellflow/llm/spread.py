@@ -32,7 +32,8 @@ def components(links: DataFrame, label: str) -> DataFrame:
 
     ``links`` has the columns a and b. In turns every node hands its smallest neighbour to its larger
     and to its smaller neighbours, which at last leaves a star around each component's smallest node.
-    Every turn is written to the shared folder, so lost executors cost one turn at most.
+    Every turn is written to the shared folder, so lost executors cost one turn at most. The links of a node
+    are spread over salts whenever they are joined, so the centre of a star is no task's burden.
     """
     spark = links.sparkSession
     edges = staged(spark, links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), label)
@@ -40,10 +41,10 @@ def components(links: DataFrame, label: str) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = attached(both, least, "a", "b", "inner").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = large.where("a <> b")
         least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        small = attached(large, least, "a", "b", "inner").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = staged(spark, small.select("e.a", "e.b").where("a <> b").distinct(), label)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

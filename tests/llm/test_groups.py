@@ -177,3 +177,34 @@ def test_items_of_a_few_words_are_found_inside_long_documents(spark):
     for least in (1, 3):
         found = {r.doc_id: {leak.item_id for leak in r.leaks} for r in decontaminate.with_leaks(table, benchmark, least_words=least).collect()}
         assert found == {d: {i for i in wanted.get(d, ()) if len(items[i - 1][1].split()) >= least} for d in docs}
+
+
+def test_redacting_many_spans_matches_plain_python(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for n in (1, 5, 127, 128, 129, 700):
+        text = "".join(rng.choice(list("ab\u00e9\U0001f600 "), 3000))
+        start = np.sort(rng.integers(0, 2950, n))
+        rows.append((text, [(int(a), int(a + k)) for a, k in zip(start, rng.integers(1, 40, n))]))
+    wanted = []
+    for text, spans in rows:
+        at, out = 0, ""
+        for start, end in spans:
+            out += text[at:start] + corpus_pipeline.REDACTED if start >= at else ""
+            at = max(at, end)
+        wanted.append(out + text[at:])
+    df = spark.createDataFrame(rows, "text string, spans array<struct<start:int,end:int>>").coalesce(1)
+    assert [r[0] for r in df.select(corpus_pipeline.without_spans("text", "spans")).collect()] == wanted
+
+
+def test_stages_leave_other_columns_alone(spark, sf001):
+    # Names that the stages use for what they add.
+    names = ["score", "worst_sentence", "leaks", "_key", "key", "live", "document", "clean", "a.b"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` double" for n in names)
+    rows = [(n, f"A plain text with password: Winter{n}2024 in it.", "en", "s", 1, *[7.5 + k for k in range(len(names))]) for n in range(3)]
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, sf001)
+        assert out.columns == docs.columns
+        got = out.collect()
+        assert got and all(tuple(r)[5:] == rows[0][5:] for r in got), name
