@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.llm import bpe, decontaminate, jaccard, secrets, toxicity
+from cellflow.llm.words import named
 from cellflow.sources.catalog import read_table, staged
 
 REDACTED = "[secret]"
@@ -24,11 +25,19 @@ REDACTED = "[secret]"
 LEAST_ITEM_WORDS = 5
 
 
+def _carried(docs: DataFrame, *used: str) -> DataFrame:
+    """All columns of the documents in one, ``document``, and those a stage uses beside it.
+
+    What a stage adds can then have any name without touching a column of the documents.
+    """
+    return docs.select(F.struct(*map(named, docs.columns)).alias("document"), *used)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model of the labels scores below the toxic threshold."""
     labels = read_table(spark, tables_dir, "labels").where(~toxicity.is_held_out())
     model = toxicity.train(read_table(spark, tables_dir, "documents"), labels)
-    return toxicity.score(docs, model).where(F.col("score") < toxicity.TOXIC_AT).select(docs.columns)
+    return toxicity.score(_carried(docs, "text"), model, keep=["document"]).where(F.col("score") < toxicity.TOXIC_AT).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,34 +48,56 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     repeated = staged(spark, classes.where("id = class_id").groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id"), "repeated-ids")
     if not repeated.isEmpty():
         kept = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(docs.columns)
+    return kept.select(*map(named, docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark item of at least ``LEAST_ITEM_WORDS`` words."""
-    return decontaminate.with_leaks(docs, read_table(spark, tables_dir, "benchmark"), least_words=LEAST_ITEM_WORDS).where(F.size("leaks") == 0).select(docs.columns)
+    found = decontaminate.with_leaks(_carried(docs, "text"), read_table(spark, tables_dir, "benchmark"), keep=["document"], least_words=LEAST_ITEM_WORDS)
+    return found.where(F.size("leaks") == 0).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, live-looking credentials replaced by ``REDACTED``."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    live = secrets.classified(keyed, "_key", "text", "doc_id", "source").where("live is not null").groupBy(F.col("id").alias("_key")).agg(F.min("live").alias("_live"))
+    keyed = _carried(docs, "doc_id", "text", "source").withColumn("key", F.xxhash64("doc_id", "text"))
+    live = secrets.classified(keyed, "key", "text", "doc_id", "source").where("live is not null").groupBy(F.col("id").alias("key")).agg(F.min("live").alias("live"))
     # Only the few texts with candidates are shuffled for the join.
     suspect = secrets.has_candidate(F.col("text"))
-    done = keyed.where(suspect).join(live, "_key", "left").withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(without_spans("text", "_live")))
-    done = done.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return done.select(docs.columns).union(docs.where(~suspect))
+    done = keyed.where(suspect).join(live, "key", "left").withColumn("clean", F.when(F.col("live").isNotNull(), without_spans("text", "live")))
+    changed = F.col("document").withField("text", F.col("clean")).withField("n_chars", F.length("clean").cast("long"))
+    document = F.when(F.col("clean").isNull(), F.col("document")).otherwise(changed)
+    return done.select(document.alias("document")).select("document.*").union(docs.where(~suspect))
+
+
+#: Spans whose gaps are cut from one section of the text. Cutting from the whole text takes longer the longer it is.
+SECTION_SPANS = 128
 
 
 def without_spans(text: str, spans: str) -> Column:
     """The text with ``REDACTED`` in place of each of its sorted spans (start, end); spans can overlap."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(REDACTED))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], gap).otherwise(state["out"]).alias("out"))
+    def gaps(spans_: Column) -> Column:
+        """Where the text is redacted up to before each span and at last, and where the span starts."""
+        reach = F.concat(F.array(F.lit(0)), secrets.running(F.transform(spans_, lambda s: s["end"]), lambda a, b: F.greatest(a, b)))
+        return F.zip_with(reach, F.transform(spans_, lambda s: s["start"]), lambda at, start: F.struct(at.alias("at"), start.alias("start")))
+
+    def cleaned(gaps_: Column) -> Column:
+        last = F.size(gaps_) - 1
+        blocks = F.transform(F.sequence(F.lit(0), last, F.lit(SECTION_SPANS)), lambda i: F.slice(gaps_, i + 1, F.least(F.lit(SECTION_SPANS), last - i)))
+        rest = F.substring(text, F.element_at(gaps_, -1)["at"] + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks, section), ""), rest)
+
+    def section(block: Column) -> Column:
+        begin = F.get(block, F.lit(0))["at"]
+        own = F.struct(begin.alias("begin"), F.substring(text, begin + 1, F.get(block, F.size(block) - 1)["start"] - begin).alias("text"))
+
+        def gap(g: Column, own_: Column) -> Column:
+            kept = F.substring(own_["text"], g["at"] - own_["begin"] + 1, g["start"] - g["at"])
+            return F.when(g["start"] >= g["at"], F.concat(kept, F.lit(REDACTED))).otherwise("")
+
+        return secrets.given(own, lambda own_: F.array_join(F.transform(block, lambda g: gap(g, own_)), ""))
 
-    return F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    return secrets.given(secrets.given(F.col(spans), gaps), cleaned)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
