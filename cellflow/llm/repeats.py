@@ -7,7 +7,8 @@ group that is down to one document leaves the sort.
 Sorting every suffix would move many times the corpus, so runs of neighbouring suffixes enter together.
 The first digit of a suffix is the smallest hash of any 24 bytes within its 50; it is the same wherever
 these occur, and neighbours mostly share it. The second digit is the run's whole text. Runs equal in
-both hold the same suffixes. Only where runs share the first digit and differ in the second, at the ends
+both hold the same suffixes, so a task that has read a run in an earlier document marks it at once and doesn't
+send it to the sort: of a passage that most documents share, each task sends a few runs. Only where runs share the first digit and differ in the second, at the ends
 of repeated passages, a third pass compares the single strings of 50 bytes.
 
 * A null text counts as empty. Matches never cross documents.
@@ -85,13 +86,51 @@ def _first_numbers(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 #: What the sort needs of a run. 48 bits of the second digit tell apart runs that share the first.
-_PARTS = {"first": np.uint32, "second": np.uint32, "more": np.uint16, "doc": np.int64, "number": np.uint32}
+_PARTS = {"first": np.uint32, "second": np.uint32, "more": np.uint16, "doc": np.int64, "number": np.uint32, "known": np.bool_}
+_PLACE = np.uint64(0x9FB21C651E98DF25)
+
+
+#: Runs seen in several documents that a task remembers. Beyond that, it forgets them all.
+REMEMBERED = 1 << 20
+
+
+class _Seen:
+    """The smallest document that a task has read each of its frequent runs in."""
+
+    def __init__(self):
+        self.run, self.doc = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def known(self, run: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Whether an earlier document, among those given or read before, has the same run."""
+        order = np.lexsort((doc, run))
+        ranked, own = run[order], doc[order]
+        new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+        least = own[new]
+        place = np.searchsorted(self.run, ranked[new])
+        place[place == len(self.run)] = 0
+        met = self.run[place] == ranked[new] if len(self.run) else np.zeros(len(least), bool)
+        least[met] = np.minimum(least[met], self.doc[place[met]])
+        out = np.zeros(len(run), bool)
+        out[order] = own > least[np.cumsum(new) - 1]
+        # Only runs of several documents are worth remembering.
+        self.doc[place[met]] = least[met]
+        several = np.logical_or.reduceat(out[order], np.flatnonzero(new)) & ~met
+        if len(self.run) + several.sum() > REMEMBERED:
+            self.run, self.doc = self.run[:0], self.doc[:0]
+        runs, docs = np.concatenate((self.run, ranked[new][several])), np.concatenate((self.doc, least[several]))
+        order = np.argsort(runs, kind="stable")
+        self.run, self.doc = runs[order], docs[order]
+        return out
 
 
 def _packed_runs(groups: int):
-    """Runs of a slice of texts, dealt to groups by their first digit and packed."""
+    """Runs of a slice of texts, dealt to groups by their first digit and packed.
+
+    Runs already known from an earlier document need no sort; they are dealt by document, marked as ``known``.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
         for batch in batches:
             ids, texts = batch.column("id").to_numpy(zero_copy_only=False), batch.column("text")
             for lo, hi in slices(texts):
@@ -99,11 +138,12 @@ def _packed_runs(groups: int):
                 text, _, _, first, second = suffix_runs(data, at)
                 if not len(text):
                     continue
-                group = (first >> np.uint64(32)) % np.uint64(groups)
+                known = seen.known(mixed(first + second * _PLACE), ids[lo:hi][text])
+                group = np.where(known, ids[lo:hi][text].astype(np.uint64), first >> np.uint64(32)) % np.uint64(groups)
                 order = np.argsort(group, kind="stable")
                 bounds = np.searchsorted(group[order], np.arange(groups + 1))
                 number = _first_numbers(data, at)[text] + (np.arange(len(text)) - np.searchsorted(text, text)).astype(np.uint32)
-                columns = {"first": first, "second": second, "more": second >> np.uint64(32), "doc": ids[lo:hi][text], "number": number}
+                columns = {"first": first, "second": second, "more": second >> np.uint64(32), "doc": ids[lo:hi][text], "number": number, "known": known}
                 full = np.flatnonzero(np.diff(bounds))
                 out = {"run": pa.array(full, pa.int64())}
                 for name, kind in _PARTS.items():
@@ -140,7 +180,11 @@ def _sort_runs(buckets: int):
     """First two digits: finds runs that an earlier document has, and those still open."""
 
     def sort(group: pa.Table) -> pa.RecordBatch | None:
-        first, second, more, doc, number = (_joined(group, name, kind) for name, kind in _PARTS.items())
+        first, second, more, doc, number, done = (_joined(group, name, kind) for name, kind in _PARTS.items())
+        known_doc, known_number = doc[done], number[done]
+        first, second, more, doc, number = (values[~done] for values in (first, second, more, doc, number))
+        if not len(first):
+            return _by_bucket(known_doc, known_number, np.full(len(known_doc), ALL), buckets)
         second = second | more.astype(np.uint64) << np.uint64(32)
         order = np.lexsort((doc, second, first))
         first, second, doc, number = first[order], second[order], doc[order], number[order]
@@ -151,7 +195,9 @@ def _sort_runs(buckets: int):
         several = np.add.reduceat(new_second, starts, dtype=np.int64) > 1
         shared = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
         use = known | (several & shared)[np.cumsum(new_first) - 1]
-        return _by_bucket(doc[use], number[use], np.where(known[use], ALL, OPEN), buckets) if use.any() else None
+        doc, number = np.concatenate((known_doc, doc[use])), np.concatenate((known_number, number[use]))
+        mask = np.concatenate((np.full(len(known_doc), ALL), np.where(known[use], ALL, OPEN)))
+        return _by_bucket(doc, number, mask, buckets) if len(doc) else None
 
     return sort
 
@@ -261,10 +307,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = max(8, -(-size // GROUP_BYTES))
     buckets = groups | 1
     texts = texts_by_id(docs, id_col, text_col)
-    runs = texts.where("id is not null").mapInArrow(_packed_runs(groups), "run long, first binary, second binary, more binary, doc binary, number binary")
+    runs = texts.where("id is not null").mapInArrow(_packed_runs(groups), "run long, first binary, second binary, more binary, doc binary, number binary, known binary")
     flags = staged(docs.sparkSession, map_runs(runs, _sort_runs(buckets), _FLAGS, least_rows=1), "repeated-runs")
     # Both passes over the texts read one exchange, so texts are shuffled once.
-    bucketed = texts.withColumn("bucket", F.pmod(F.coalesce("id", F.lit(0)), F.lit(buckets)).cast("long")).repartition("bucket")
+    bucketed = texts.withColumn("bucket", F.pmod(F.coalesce("id", F.xxhash64("text")), F.lit(buckets)).cast("long")).repartition("bucket")
     strings = bucketed.groupBy("bucket").cogroup(flags.groupBy("bucket")).applyInArrow(_open_strings(groups), "run long, doc long, number long, piece binary")
     ends = map_runs(strings, _sort_strings(buckets), _FLAGS)
     return bucketed.groupBy("bucket").cogroup(flags.union(ends).groupBy("bucket")).applyInArrow(_without_removed, "id long, n_bytes long, spans array<array<long>>, kept binary")

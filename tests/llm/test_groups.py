@@ -208,3 +208,19 @@ def test_stages_leave_other_columns_alone(spark, sf001):
         assert out.columns == docs.columns
         got = out.collect()
         assert got and all(tuple(r)[5:] == rows[0][5:] for r in got), name
+
+
+def test_tasks_send_a_shared_passage_to_the_sort_once():
+    # Made-up documents around one passage, read in slices of a few documents.
+    rng = np.random.default_rng(5)
+    passage = "".join(rng.choice(list("abcdefgh "), 400))
+    texts = ["".join(rng.choice(list("ijklmnop "), 100)) + passage for _ in range(200)]
+    batches = [pa.RecordBatch.from_pydict({"id": pa.array(range(lo, lo + 20), pa.int64()), "text": texts[lo : lo + 20]}) for lo in range(0, 200, 20)]
+    sent = defaultdict(int)
+    for out in repeats._packed_runs(1 << 20)(iter(batches)):
+        for first, known in zip(out.column("first").to_pylist(), out.column("known").to_pylist()):
+            for digit in np.frombuffer(first, np.uint32)[~np.frombuffer(known, np.bool_)].tolist():
+                sent[digit] += 1
+    inside = sum(len(t) - 49 for t in texts)
+    # What remains are runs at the passage's start, which differ, and the first document's own.
+    assert sum(n > 3 for n in sent.values()) <= 2 and sum(sent.values()) < inside / 4
