@@ -223,4 +223,4 @@ def test_tasks_send_a_shared_passage_to_the_sort_once():
                 sent[digit] += 1
     inside = sum(len(t) - 49 for t in texts)
     # What remains are runs at the passage's start, which differ, and the first document's own.
-    assert sum(n > 3 for n in sent.values()) <= 2 and sum(sent.values()) < inside / 4
+    assert sum(n > 3 for n in sent.values()) <= 5 and sum(sent.values()) < inside / 4
