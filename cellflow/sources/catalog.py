@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -19,6 +21,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from cellflow.sources.folders import remove_own_folder
+
 # Declared schema of the raw cell export.
 CELL_SCHEMA = StructType(
     [
@@ -84,7 +88,35 @@ def staged(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    _folders[back] = path
+    for collected in _collecting:
+        collected.append(path)
+    return back
+
+
+# The folder behind each staged result, and those written since each running staged_result began.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_collecting: list[list[str]] = []
+
+
+def drop_staged(df: DataFrame) -> None:
+    """Delete the folder of a result of :func:`staged` that nothing reads any more; leave any other DataFrame alone."""
+    path = _folders.pop(df, None)
+    if path is not None:
+        remove_own_folder(df.sparkSession, path)
+
+
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what ``build`` returns, and delete everything that was staged on the way to it."""
+    collected: list[str] = []
+    _collecting.append(collected)
+    try:
+        return staged(spark, build(), label)
+    finally:
+        _collecting.remove(collected)
+        for path in collected[:-1]:
+            remove_own_folder(spark, path)
 
 
 def _local_file(path: str) -> str | None:
