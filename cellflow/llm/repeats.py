@@ -308,11 +308,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = groups | 1
     texts = texts_by_id(docs, id_col, text_col)
     runs = texts.where("id is not null").mapInArrow(_packed_runs(groups), "run long, first binary, second binary, more binary, doc binary, number binary, known binary")
-    flags = staged(docs.sparkSession, map_runs(runs, _sort_runs(buckets), _FLAGS, least_rows=1), "repeated-runs")
-    # Both passes over the texts read one exchange, so texts are shuffled once.
-    bucketed = texts.withColumn("bucket", F.pmod(F.coalesce("id", F.xxhash64("text")), F.lit(buckets)).cast("long")).repartition("bucket")
+    flags = staged(docs.sparkSession, map_runs(runs, _sort_runs(buckets), _FLAGS, least_rows=1, partitions=groups), "repeated-runs")
+    # Both passes over the texts read one exchange, so texts are shuffled once. The number of tasks grows with
+    # the text, so that none of them does.
+    bucketed = texts.withColumn("bucket", F.pmod(F.coalesce("id", F.xxhash64("text")), F.lit(buckets)).cast("long")).repartition(buckets, "bucket")
     strings = bucketed.groupBy("bucket").cogroup(flags.groupBy("bucket")).applyInArrow(_open_strings(groups), "run long, doc long, number long, piece binary")
-    ends = map_runs(strings, _sort_strings(buckets), _FLAGS)
+    ends = map_runs(strings, _sort_strings(buckets), _FLAGS, partitions=groups)
     return bucketed.groupBy("bucket").cogroup(flags.union(ends).groupBy("bucket")).applyInArrow(_without_removed, "id long, n_bytes long, spans array<array<long>>, kept binary")
 
 

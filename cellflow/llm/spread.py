@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellflow.sources.catalog import staged
+from cellflow.sources.catalog import drop_staged, staged
 
 #: Rows of one key are spread over so many tasks.
 SALTS = 64
@@ -45,7 +45,8 @@ def components(links: DataFrame, label: str) -> DataFrame:
         large = large.where("a <> b")
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = attached(large, least, "a", "b", "inner").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        edges = staged(spark, small.select("e.a", "e.b").where("a <> b").distinct(), label)
+        last, edges = edges, staged(spark, small.select("e.a", "e.b").where("a <> b").distinct(), label)
+        drop_staged(last)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -80,8 +81,11 @@ def pairs_once(i: np.ndarray, j: np.ndarray, run: pa.Table) -> np.ndarray:
     return block[i] != block[j]
 
 
-def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | None], schema: str, least_rows: int = 2) -> DataFrame:
-    """Apply ``compare`` to the rows of each run that has at least ``least_rows``, one run at a time."""
+def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | None], schema: str, least_rows: int = 2, partitions: int | None = None) -> DataFrame:
+    """Apply ``compare`` to the rows of each run that has at least ``least_rows``, one run at a time.
+
+    ``partitions`` is the number of tasks, by default that of the session's shuffles.
+    """
 
     def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held: list[pa.RecordBatch] = []
@@ -109,7 +113,8 @@ def map_runs(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch | Non
                 if found is not None and len(found):
                     yield found
 
-    return rows.repartition("run").sortWithinPartitions("run").mapInArrow(compared, schema)
+    dealt = rows.repartition("run") if partitions is None else rows.repartition(partitions, "run")
+    return dealt.sortWithinPartitions("run").mapInArrow(compared, schema)
 
 
 def local_roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:

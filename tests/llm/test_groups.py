@@ -1,5 +1,6 @@
 """Jobs that compare rows with each other, against brute force over small tables."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -224,3 +225,10 @@ def test_tasks_send_a_shared_passage_to_the_sort_once():
     inside = sum(len(t) - 49 for t in texts)
     # What remains are runs at the passage's start, which differ, and the first document's own.
     assert sum(n > 3 for n in sent.values()) <= 5 and sum(sent.values()) < inside / 4
+
+
+def test_pipeline_leaves_only_its_result(spark, sf001):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared)) if os.path.isdir(shared) else set()
+    tokens = corpus_pipeline.run(spark, sf001)
+    assert tokens.count() > 0 and len({f.split("-")[0] for f in set(os.listdir(shared)) - before}) == 1
