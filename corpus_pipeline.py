@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it keeps, with their columns; the last
 returns token ids. ``run`` writes the result of every stage to the shared folder and reads it again
-for the next, so a lost executor costs one stage at most.
+for the next, so a lost executor costs one stage at most. What a stage has read is deleted once it is written.
 
 1. toxicity: documents that score as toxic go.
 2. near_duplicates: of each group of similar documents, that with the smallest id stays.
@@ -13,12 +13,14 @@ for the next, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.llm import bpe, decontaminate, jaccard, secrets, toxicity
 from cellflow.llm.words import named
-from cellflow.sources.catalog import read_table, staged
+from cellflow.sources.catalog import drop_staged, read_table, staged, staged_result
 
 REDACTED = "[secret]"
 #: A document that holds a shorter benchmark item stays: a few words in a row occur anywhere.
@@ -118,5 +120,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(spark, stage(spark, docs, tables_dir), name)
+        last, docs = docs, staged_result(spark, partial(stage, spark, docs, tables_dir), name)
+        drop_staged(last)
     return docs
