@@ -129,21 +129,18 @@ def fill_rates(cells: DataFrame) -> DataFrame:
     """Per table, month and field: share of the month's distinct keys that hold the field.
 
     One aggregation per key gathers the fields it holds (bounded by the table's
-    width); keys per month and keys per field are both counted from it, so the
-    cells are scanned and shuffled once.
+    width), and a null field for the key itself. Counting both together gives keys per
+    field and keys per month in one pass, so the cells are scanned and shuffled once.
     """
-    valid = valid_text_cells(cells).withColumn("month", F.substring("row_key", 1, 7))
-    per_key = valid.groupBy("source_table", "month", "row_key").agg(
-        F.collect_set(F.struct("family", "qualifier")).alias("_fields")
-    )
-    rows = per_key.groupBy("source_table", "month").agg(F.count(F.lit(1)).alias("rows"))
-    present = (
-        per_key.select("source_table", "month", F.explode("_fields").alias("f"))
-        .groupBy("source_table", "month", F.col("f.family").alias("family"), F.col("f.qualifier").alias("qualifier"))
-        .agg(F.count(F.lit(1)).alias("present"))
-    )
-    return present.join(rows, ["source_table", "month"]).select(
-        "source_table", "month", "family", "qualifier", "rows", "present",
+    field = F.struct("family", "qualifier")
+    decoded = cells.select("source_table", decode_utf8(F.col("row_key")).alias("row_key"), field.alias("field"))
+    per_key = decoded.groupBy("source_table", "row_key").agg(F.collect_set("field").alias("fields")).where(K.is_valid_key(F.col("row_key")))
+    fields = F.concat("fields", F.array(F.lit(None).cast(per_key.schema["fields"].dataType.elementType)))
+    held = per_key.select("source_table", F.substring("row_key", 1, 7).alias("month"), F.explode(fields).alias("field"))
+    counts = held.groupBy("source_table", "month", "field").agg(F.count(F.lit(1)).alias("present"))
+    month = Window.partitionBy("source_table", "month")
+    return counts.withColumn("rows", F.max(F.when(F.col("field").isNull(), F.col("present"))).over(month)).where(F.col("field").isNotNull()).select(
+        "source_table", "month", "field.family", "field.qualifier", "rows", "present",
         (F.col("present") / F.col("rows")).cast("double").alias("fill_rate"),
     )
 

@@ -109,3 +109,17 @@ def test_resumed_runs_leave_finished_tasks_alone(spark, scratch, root, monkeypat
     assert states == [(1, 2, True), (2, 2, False), (2, 3, True), (3, 1, True), (3, 2, False)]
     for task in (2, 3):
         assert [r.rowKey for r in read_keyed(spark, f"{base}/ods/t{task}").collect()] == [key]
+
+
+def test_rerun_of_an_early_task_keeps_rows_of_later_ones(spark, scratch):
+    # Two sources hold the same key; task 2 comes later on the same target and is done, task 1 failed.
+    key = bytearray(b"2024-01-05 00:00:00")
+    cells = spark.createDataFrame([("s:a", key, "m", "v", 1, bytearray(b"early")), ("s:b", key, "m", "v", 1, bytearray(b"late"))], CELL_SCHEMA)
+    tasks, fields = _tasks(spark, [(1, "s:a", "t", 1), (2, "s:b", "t", 2)]), _fields(spark, {1: ["v"], 2: ["v"]})
+    at = dt.datetime(2024, 3, 3)
+    events = spark.createDataFrame([(1, 1, "a", 1, R.FAILED, at, at, None, at), (2, 2, "b", 1, R.DONE, at, at, None, at)], B.EVENT_SCHEMA)
+    B.run_tasks(cells, tasks, fields, scratch)
+    report = B.resume_failed_runs(cells, tasks, fields, events, scratch).collect()
+    assert [tuple(r) for r in report] == [(1, R.FAILED, R.DONE, 1)]
+    assert [r.v for r in read_keyed(spark, f"{scratch}/ods/t").collect()] == ["late"]
+    assert sorted(r.task_id for r in R.run_ledger(B.read_ledger(spark, scratch)).collect()) == [1, 1, 2]
