@@ -9,7 +9,9 @@ The first digit of a suffix is the smallest hash of any 24 bytes within its 50;
 these occur, and neighbours mostly share it. The second digit is the run's whole text. Runs equal in
 both hold the same suffixes, so a task that has read a run in an earlier document marks it at once and doesn't
 send it to the sort: of a passage that most documents share, each task sends a few runs. Only where runs share the first digit and differ in the second, at the ends
-of repeated passages, a third pass compares the single strings of 50 bytes.
+of repeated passages, a third pass compares the single strings of 50 bytes. Where very many runs share a first
+digit, as at the ends of a passage that most documents have, these strings are dealt by their own hashes, so no
+task gets them all, and each bucket of documents sends a string it has read before only once.
 
 * A null text counts as empty. Matches never cross documents.
 * Rows with equal ids don't remove each other's bytes; a row with a null id removes and loses nothing.
@@ -26,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.llm.spread import map_runs
-from cellflow.llm.words import _BASE, _BASE_INVERSE, _BYTE_CODES, mixed, named, powers, run_hashes, slices, text_bytes, texts_by_id
+from cellflow.llm.words import _BASE, _BASE_INVERSE, _BYTE_CODES, mixed, named, powers, run_hashes, running_sums, slices, text_bytes, texts_by_id
 from cellflow.sources.catalog import read_table, staged
 
 LENGTH = 50
 DIGIT = 24
-#: Suffixes in a run at most, so one 32-bit mask tells which are removed.
-RUN = 32
+#: Suffixes in a run at most, so the lower bits of a 32-bit mask tell which are removed.
+RUN = 31
+#: Open runs with one first digit, beyond which their strings are dealt one by one.
+MANY_RUNS = 10_000
 #: Bytes of text whose runs are sorted together.
 GROUP_BYTES = 12 << 20
 
@@ -172,11 +176,11 @@ def _by_bucket(doc: np.ndarray, number: np.ndarray, mask: np.ndarray, buckets: i
     return pa.RecordBatch.from_pydict({"bucket": pa.array(full, pa.int64()), **packed})
 
 
-#: Masks: all suffixes of a run are removed, or its single suffixes must be compared.
-ALL, OPEN = 0xFFFFFFFF, 0
+#: Masks: all suffixes of a run are removed, or its single suffixes must be compared, together or one by one.
+ALL, OPEN, SINGLE = 0x7FFFFFFF, 0, 0x80000000
 
 
-def _sort_runs(buckets: int):
+def _sort_runs(buckets: int, many: int):
     """First two digits: finds runs that an earlier document has, and those still open."""
 
     def sort(group: pa.Table) -> pa.RecordBatch | None:
@@ -194,9 +198,12 @@ def _sort_runs(buckets: int):
         starts = np.flatnonzero(new_first)
         several = np.add.reduceat(new_second, starts, dtype=np.int64) > 1
         shared = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
-        use = known | (several & shared)[np.cumsum(new_first) - 1]
+        place = np.cumsum(new_first) - 1
+        use = known | (several & shared)[place]
+        crowded = np.add.reduceat(~known, starts, dtype=np.int64) > many
+        still_open = np.where(crowded[place], SINGLE, OPEN)
         doc, number = np.concatenate((known_doc, doc[use])), np.concatenate((known_number, number[use]))
-        mask = np.concatenate((np.full(len(known_doc), ALL), np.where(known[use], ALL, OPEN)))
+        mask = np.concatenate((np.full(len(known_doc), ALL), np.where(known, ALL, still_open)[use]))
         return _by_bucket(doc, number, mask, buckets) if len(doc) else None
 
     return sort
@@ -220,48 +227,67 @@ class _Flags:
 
 
 def _open_strings(groups: int):
-    """The text of open runs, dealt to groups by their first digit."""
+    """The text of open runs, dealt to groups by their first digit, or string by string by their hashes.
+
+    A single string known from an earlier document is sent without its text.
+    """
 
     def strings(texts: pa.Table, flags: pa.Table) -> pa.Table:
-        found, known = [_PIECES.empty_table()], _Flags(flags)
+        found, known, seen = [_PIECES.empty_table()], _Flags(flags), _Seen()
         ids, column = texts.column("id").to_pylist(), texts.column("text").combine_chunks()
         for lo, hi in slices(column):
             data, at = text_bytes(column[lo:hi])
             text, start, count, first, _ = suffix_runs(data, at)
             begin, numbers = np.searchsorted(text, np.arange(hi - lo + 1)), _first_numbers(data, at)
-            runs, docs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            runs, docs, masks = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
             for i, doc in enumerate(ids[lo:hi]):
                 place, mask = known.of(doc, numbers[i], begin[i + 1] - begin[i])
-                runs.append(begin[i] + place[mask == OPEN])
+                runs.append(begin[i] + place[mask != ALL])
                 docs.append(np.full(len(runs[-1]), doc or 0))
-            run = np.concatenate(runs)
+                masks.append(mask[mask != ALL])
+            run, doc, single = np.concatenate(runs), np.concatenate(docs), np.concatenate(masks) == SINGLE
+            if single.any():
+                found.append(one_by_one(data, run[single], doc[single], start, count, numbers[text] + (np.arange(len(text)) - begin[text]).astype(np.uint32), seen))
+                run, doc = run[~single], doc[~single]
             pieces = [data[a:b].tobytes() for a, b in zip(start[run], start[run] + count[run] - 1 + LENGTH)]
             group = ((first[run] >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
             number = numbers[text[run]] + (run - begin[text[run]]).astype(np.uint32)
-            found.append(pa.table([group, np.concatenate(docs), number.astype(np.int64), pa.array(pieces, pa.binary())], schema=_PIECES))
+            found.append(pa.table([group, doc, number.astype(np.int64), np.zeros(len(run), np.int64), pa.array(pieces, pa.binary())], schema=_PIECES))
         return pa.concat_tables(found)
 
+    def one_by_one(data: np.ndarray, run: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, number: np.ndarray, seen: _Seen) -> pa.Table:
+        own = np.repeat(np.arange(len(run)), count[run])
+        place = np.arange(len(own)) - np.repeat(np.cumsum(count[run]) - count[run], count[run])
+        begin = start[run][own] + place
+        hashes = run_hashes(running_sums(data), begin, begin + LENGTH)
+        gone = seen.known(hashes, doc[own])
+        group = (np.where(gone, doc[own].astype(np.uint64), hashes) % np.uint64(groups)).astype(np.int64)
+        pieces = [b"" if known else data[a : a + LENGTH].tobytes() for a, known in zip(begin.tolist(), gone.tolist())]
+        return pa.table([group, doc[own], number[run][own].astype(np.int64), place, pa.array(pieces, pa.binary())], schema=_PIECES)
+
     return strings
 
 
-_PIECES = pa.schema([("run", pa.int64()), ("doc", pa.int64()), ("number", pa.int64()), ("piece", pa.binary())])
+_PIECES = pa.schema([("run", pa.int64()), ("doc", pa.int64()), ("number", pa.int64()), ("place", pa.int64()), ("piece", pa.binary())])
 
 
 def _sort_strings(buckets: int):
     """Last digit: which single strings of open runs an earlier document has."""
 
     def sort(group: pa.Table) -> pa.RecordBatch | None:
-        doc, number = group.column("doc").to_numpy(), group.column("number").to_numpy()
+        doc, number, begin = (group.column(c).to_numpy() for c in ("doc", "number", "place"))
         data, at = text_bytes(group.column("piece").combine_chunks())
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data))[: len(data)], dtype=np.uint64)))
-        count = np.diff(at) - LENGTH + 1
+        gone_before = np.diff(at) == 0
+        count = np.where(gone_before, 0, np.diff(at) - LENGTH + 1)
         row = np.repeat(np.arange(len(doc)), count)
         place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         strings = run_hashes(sums, at[row] + place, at[row] + place + LENGTH)
         order = np.lexsort((doc[row], strings))
-        new = np.concatenate(([True], strings[order][1:] != strings[order][:-1]))
+        new = np.concatenate(([True], strings[order][1:] != strings[order][:-1]))[: len(order)]
         gone = order[doc[row][order] > doc[row][order][new][np.cumsum(new) - 1]]
         mask = np.bincount(row[gone], 2.0 ** place[gone], len(doc)).astype(np.uint64)
+        mask = (mask | gone_before) << begin.astype(np.uint64)
         use = mask > 0
         return _by_bucket(doc[use], number[use], mask[use], buckets) if use.any() else None
 
@@ -308,12 +334,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = groups | 1
     texts = texts_by_id(docs, id_col, text_col)
     runs = texts.where("id is not null").mapInArrow(_packed_runs(groups), "run long, first binary, second binary, more binary, doc binary, number binary, known binary")
-    flags = staged(docs.sparkSession, map_runs(runs, _sort_runs(buckets), _FLAGS, least_rows=1, partitions=groups), "repeated-runs")
+    flags = staged(docs.sparkSession, map_runs(runs, _sort_runs(buckets, MANY_RUNS), _FLAGS, least_rows=1, partitions=groups), "repeated-runs")
     # Both passes over the texts read one exchange, so texts are shuffled once. The number of tasks grows with
     # the text, so that none of them does.
     bucketed = texts.withColumn("bucket", F.pmod(F.coalesce("id", F.xxhash64("text")), F.lit(buckets)).cast("long")).repartition(buckets, "bucket")
-    strings = bucketed.groupBy("bucket").cogroup(flags.groupBy("bucket")).applyInArrow(_open_strings(groups), "run long, doc long, number long, piece binary")
-    ends = map_runs(strings, _sort_strings(buckets), _FLAGS, partitions=groups)
+    strings = bucketed.groupBy("bucket").cogroup(flags.groupBy("bucket")).applyInArrow(_open_strings(groups), "run long, doc long, number long, place long, piece binary")
+    ends = map_runs(strings, _sort_strings(buckets), _FLAGS, least_rows=1, partitions=groups)
     return bucketed.groupBy("bucket").cogroup(flags.union(ends).groupBy("bucket")).applyInArrow(_without_removed, "id long, n_bytes long, spans array<array<long>>, kept binary")
 
 

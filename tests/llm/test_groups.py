@@ -89,7 +89,9 @@ def test_vectors_of_every_length_are_linked(spark):
     assert sorted((r.id, r.component_id, r.n_links) for r in found) == _classes(list(range(len(rows))), links)
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("many", [10_000, 1])
+def test_repeats_match_brute_force(spark, monkeypatch, many):
+    monkeypatch.setattr(repeats, "MANY_RUNS", many)
     rng = np.random.default_rng(5)
     passages = ["".join(rng.choice(list("abcdefgh "), 300)) for _ in range(5)]
     rows = [(5, None), (6, ""), (None, passages[0]), (900, passages[0]), (3, "ab" * 90), (7, "ab" * 70), (8, "a" * 200), (9, "a" * 120)]
