@@ -2,7 +2,7 @@
 
 White space separates a text into runs that never merge, so runs are encoded once per task and
 looked up after that. A long run without white space is encoded by tree concatenation: its pieces
-are encoded in parallel, then joined in pairs. At each join a window of tokens is encoded anew and
+are encoded apart, by the worker that has the text, then joined in pairs. At each join a window of tokens is encoded anew and
 grows until its first token is the one the left side had there and its last token the one the right
 side had. Byte-pair codes are right when every pair of neighbours is, so the joined tokens are those of
 the undivided run.
