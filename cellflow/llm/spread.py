@@ -66,7 +66,10 @@ def in_blocks(rows: DataFrame, group: str, spread_by: str, block_rows: int = BLO
     compare only rows of different blocks, the others all their rows: ``pairs_once`` keeps those.
     """
     large = rows.groupBy(group).count().where(F.col("count") > block_rows).select(group, F.ceil(F.col("count") / block_rows).cast("int").alias("_blocks"))
-    cut = rows.join(large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    # There are few large groups, so they are repeated for every salt, and the rows of one are joined in many tasks.
+    large = large.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    cut = salted.join(large, [group, "_salt"], "left").drop("_salt").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     cut = cut.withColumn("block", F.pmod(F.xxhash64(spread_by), F.col("_blocks")).cast("int"))
     other = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     other = other.withColumn("across", F.col("block") != F.col("_other"))
