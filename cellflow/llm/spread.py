@@ -54,8 +54,9 @@ def components(links: DataFrame, label: str) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
-#: A group with more rows is compared in blocks of about so many.
-BLOCK_ROWS = 2048
+#: A group with more rows is compared in blocks of about so many. If all rows of two blocks are alike, a task
+#: holds two million pairs, some 200 MB.
+BLOCK_ROWS = 1024
 
 
 def in_blocks(rows: DataFrame, group: str, spread_by: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
