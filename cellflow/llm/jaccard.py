@@ -1,9 +1,10 @@
 """Join documents whose sets of word shingles have a Jaccard similarity of at least 0.8.
 
-Candidates come from MinHash signatures. A signature gives each document one label per tree, a
-sequence of minimum hashes, and documents are candidates if their labels share a prefix in any tree.
-All searches use one fixed prefix length, the longest with which the trees together find pairs of the
-least similarity with the target recall; no trie is built.
+Candidates come from a forest of MinHash tries. A signature gives each document one label per tree, a
+sequence of minimum hashes, and the sorted labels of a tree are its trie. Documents are compared with those
+that share their longest prefix first. The prefix is then shortened hash by hash, down to the length at which
+the trees together find pairs of the least similarity with the target recall. Documents that longer
+prefixes have already brought into one group are not compared again.
 Candidates whose signatures agree well enough are gathered in groups, and within these the shingle
 sets themselves are compared, all pairs of each group, so every link is exact.
 
@@ -35,7 +36,7 @@ _OFFSETS = _rng.integers(1, 1 << 32, TREES * LABEL_HASHES, dtype=np.uint64).asty
 
 
 def prefix_length(similarity: float, recall: float = TARGET_RECALL, trees: int = TREES, longest: int = LABEL_HASHES) -> int:
-    """The longest prefix with which the trees find a pair of this similarity with this recall."""
+    """Where shortening ends: the longest prefix with which the trees find a pair of this similarity with this recall."""
     length = longest
     while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
         length -= 1
@@ -86,26 +87,39 @@ def shingle_sets(docs: DataFrame, similarity: float = LEAST_SIMILARITY, id_col:
 
 
 def _candidates(similarity: float):
-    """Compares the signatures of the documents below one prefix; leaves a star around each group."""
+    """Searches the part of a tree below one prefix; leaves a star around each group of documents."""
     # Signatures of a similar pair agree in fewer hashes than this once in some 30,000 times.
     n = TREES * LABEL_HASHES
     least = np.floor(n * similarity - 4 * np.sqrt(n * similarity * (1 - similarity)))
+    shortest = prefix_length(similarity)
 
     def compare(run: pa.Table) -> pa.RecordBatch | None:
-        node = run.column("node").to_numpy()
+        node, tree = run.column("node").to_numpy(), run.column("tree")[0].as_py()
         signatures = np.frombuffer(b"".join(run.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
         if len(node) == 2:
             near = (signatures[0] == signatures[1]).sum() >= least
             return pa.RecordBatch.from_pydict({"a": node[1:], "b": node[:1]}) if near else None
-        first, second = [], []
-        for i in range(len(node) - 1):
-            j = np.flatnonzero((signatures[i + 1 :] == signatures[i]).sum(axis=1) >= least) + i + 1
-            first.append(np.full(len(j), i))
-            second.append(j)
-        i, j = np.concatenate(first), np.concatenate(second)
-        ours = pairs_once(i, j, run)
-        root = local_roots(len(node), i[ours], j[ours])
-        moved = root != np.arange(len(node))
+        own = slice(tree * LABEL_HASHES, (tree + 1) * LABEL_HASHES)
+        order = np.lexsort(signatures[:, own].T[::-1])
+        node, signatures, run = node[order], signatures[order], run.select(["block", "across"]).take(order)
+        differ = signatures[1:, own] != signatures[:-1, own]
+        shared = np.where(differ.any(axis=1), differ.argmax(axis=1), LABEL_HASHES)
+
+        rows = np.arange(len(node))
+        root, end = rows.copy(), rows + 1
+        for length in range(LABEL_HASHES, shortest - 1, -1):
+            # Rows up to ``compared`` share a longer prefix; those from there to ``end`` share one of this length.
+            compared, cuts = end, np.append(np.flatnonzero(shared < length) + 1, len(node))
+            end = cuts[np.searchsorted(cuts, rows, "right")]
+            for i in np.flatnonzero(compared < end).tolist():
+                j = rows[compared[i] : end[i]]
+                j = j[root[j] != root[i]]
+                j = j[(signatures[j] == signatures[i]).sum(axis=1) >= least]
+                j = j[pairs_once(np.full(len(j), i), j, run)] if len(j) else j
+                if len(j):
+                    joined = np.isin(root, root[np.append(j, i)])
+                    root[joined] = root[joined].min()
+        moved = root != rows
         return pa.RecordBatch.from_pydict({"a": node[moved], "b": node[root[moved]]})
 
     return compare
@@ -166,7 +180,7 @@ def similar_documents(docs: DataFrame, similarity: float = LEAST_SIMILARITY, id_
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.min("signature").alias("signature"), F.min("prefixes").alias("prefixes"))
     nodes = staged(spark, nodes, "signature-nodes")
 
-    below = nodes.select("node", "signature", F.posexplode("prefixes").alias("tree", "prefix")).select("node", "signature", F.xxhash64("tree", "prefix").alias("subtree"))
+    below = nodes.select("node", "signature", F.posexplode("prefixes").alias("tree", "prefix")).select("node", "signature", "tree", F.xxhash64("tree", "prefix").alias("subtree"))
     pairs = map_runs(in_blocks(below, "subtree", "node"), _candidates(similarity), "a long, b long")
     groups = components(pairs, "candidate-groups").withColumnsRenamed({"id": "node", "root": "group"})
 

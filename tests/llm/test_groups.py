@@ -54,6 +54,32 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, block_rows):
     assert sorted((r.id, r.class_id, r.n_links) for r in found) == _classes(list(range(len(texts))), links)
 
 
+@pytest.mark.parametrize("across", [False, True])
+def test_shortened_prefixes_join_the_same_groups_as_all_pairs(across):
+    """Made-up signatures: five originals, each copied with some hashes changed, all below one prefix."""
+    rng = np.random.default_rng(8)
+    hashes = jaccard.TREES * jaccard.LABEL_HASHES
+    originals = rng.integers(0, 256, (5, hashes), dtype=np.uint8)
+    rows = originals[rng.integers(0, 5, 80)]
+    changed = rng.random(rows.shape) < rng.choice([0.0, 0.1, 0.3], (80, 1))
+    rows = np.where(changed, rng.integers(0, 256, rows.shape, dtype=np.uint8), rows)
+    tree, shortest = 3, jaccard.prefix_length(0.8)
+    rows[:, tree * jaccard.LABEL_HASHES :][:, :shortest] = 7
+    node, block = rng.permutation(80) * 10, rng.integers(0, 2, 80)
+    run = {"node": node, "signature": [r.tobytes() for r in rows], "tree": [tree] * 80, "block": block, "across": [across] * 80}
+    found = jaccard._candidates(0.8)(pa.table(run))
+
+    least = np.floor(hashes * 0.8 - 4 * np.sqrt(hashes * 0.8 * 0.2))
+    alike = (rows[:, None] == rows[None]).sum(axis=2) >= least
+    label = rows[:, tree * jaccard.LABEL_HASHES :][:, : jaccard.LABEL_HASHES]
+    alike &= (label[:, None, :shortest] == label[None, :, :shortest]).all(axis=2)
+    i, j = np.nonzero(np.triu(alike & ((block[:, None] != block[None]) | (not across)), 1))
+    place = {int(n): k for k, n in enumerate(node)}
+    a, b = (np.array([place[n] for n in found.column(c).to_pylist()]) for c in "ab")
+    assert 0 < len(a) < 80
+    assert (spread.local_roots(80, a, b) == spread.local_roots(80, i, j)).all()
+
+
 def test_no_documents_have_no_classes(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], DOCS)).count() == 0
     assert jaccard.prefix_length(0.8) < jaccard.prefix_length(0.95)
