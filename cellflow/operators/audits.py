@@ -1,6 +1,6 @@
-"""Checks of a migration: what successful runs have copied, and how targets differ from their source.
+"""Checks and repair of a migration: what successful runs have copied, and how targets differ from their source.
 
-Both follow the rules of a backfill: a task copies the cells of its fields whose
+All follow the rules of a backfill: a task copies the cells of its fields whose
 valid row key lies in its range, and a later task's row replaces an earlier one
 whole.
 """
@@ -53,19 +53,24 @@ def migration_coverage(cells: DataFrame, tasks: DataFrame, fields: DataFrame, ev
     )
 
 
-def expected_rows(cells: DataFrame, tasks: DataFrame, fields: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rows that ``targets`` would hold if all tasks with exactly their fields were run into them empty.
-
-    Returns the target, its ``fields``, the row key ``k`` and ``expected``, a map from field to value.
-    Picked cells are shuffled once, by target and key, for all three steps from cells to the last task's row.
-    """
+def fitting_tasks(tasks: DataFrame, fields: DataFrame, targets: DataFrame) -> DataFrame:
+    """Tasks with a valid field list that is exactly that of their target, with the target's ``fields``."""
     valid = T.validate_task_fields(tasks, fields).where("is_valid").select("task_id")
-    fitting = (
+    return (
         tasks.join(valid, "task_id", "left_semi")
         .join(T.column_lists(fields), "task_id")
         .join(targets, list(TARGET))
         .where(F.col("columns") == F.col("fields"))
     )
+
+
+def expected_rows(cells: DataFrame, tasks: DataFrame, fields: DataFrame, targets: DataFrame) -> DataFrame:
+    """Rows that ``targets`` would hold if all tasks with exactly their fields were run into them empty.
+
+    Returns the target, its ``fields``, the row key ``k`` and ``expected``, a map from field to value.
+    Picked cells are shuffled once, by target and key, for all three steps from cells to the last task's row.
+    """
+    fitting = fitting_tasks(tasks, fields, targets)
     ranges = T.task_field_ranges(fitting, fields).join(fitting.select("task_id", "created_at", *TARGET, "fields"), "task_id")
     keyed = cells.select(
         *FIELD, decode_utf8(F.col("row_key")).alias("k"), "version", decode_utf8(F.col("cell_value")).alias("cell_value")
@@ -109,3 +114,33 @@ def audit_targets(
         .where(F.col("difference").isNotNull())
         .select(*STORED_KEY, "difference", "changed_fields")
     )
+
+
+def repair_targets(
+    cells: DataFrame, tasks: DataFrame, fields: DataFrame, targets: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """All rows of existing targets as they should be, with the ``action`` that made each so.
+
+    An expected row is 'inserted', 'replaced' or 'kept'. A stored row that the source no longer has is left out
+    if its ``rowKey`` lies in the range of one of the target's tasks, and 'kept' otherwise: no task vouches
+    for it. Tasks whose source holds no cells count for nothing, so a lost source deletes no rows.
+    """
+    targets = targets.select(*TARGET, "fields").dropDuplicates(list(TARGET))
+    value = lambda name: F.try_element_at("expected", name)
+    wanted = expected_rows(cells, tasks, fields, targets).select(
+        *TARGET, K.partition_path(F.col("k")).alias("partition_path"), K.record_key(F.col("k")).alias("record_key"), "k",
+        F.transform("fields", value).alias("_wanted"),
+    )
+    held = stored.select(*STORED_KEY, "rowKey", "field_values").dropDuplicates(list(STORED_KEY)).join(targets, list(TARGET))
+    held = held.withColumn("_held", F.transform("fields", lambda _, i: F.get("field_values", i))).drop("field_values", "fields")
+    both = wanted.join(held, list(STORED_KEY), "full_outer")
+
+    fitting = fitting_tasks(tasks, fields, targets).join(cells.select("source_table").distinct(), "source_table", "left_semi")
+    ranges = T.task_ranges(fitting).join(fitting.select("task_id", *TARGET), "task_id").select(*TARGET, "lo", "hi").distinct()
+    unexpected = both.where("_wanted is null").select(*STORED_KEY, F.col("rowKey").alias("k"))
+    gone = T.keys_in_ranges(unexpected, ranges, on=TARGET).select(*STORED_KEY).distinct()
+
+    action = F.when(F.col("_held").isNull(), "inserted").when(F.col("_wanted").isNull() | (F.col("_wanted") == F.col("_held")), "kept").otherwise("replaced")
+    return both.join(gone, list(STORED_KEY), "left_anti").select(
+        *STORED_KEY, F.coalesce("k", "rowKey").alias("rowKey"), F.coalesce("_wanted", "_held").alias("field_values"), action.alias("action")
+    )
