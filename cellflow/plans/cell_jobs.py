@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8
 from cellflow.operators import cells as C
+from cellflow.operators import properties as J
 from cellflow.operators import quality as Q
 from cellflow.plans import duck as D
-from cellflow.sources.catalog import new_work_dir, read_cells, read_table
+from cellflow.sources.catalog import new_work_dir, read_cells, read_table, staged
 from cellflow.sources.tables import read_keyed, write_partitioned
 
 KILN = "plant_n:kiln_07"
@@ -305,3 +306,13 @@ def wide_pivot_all(spark: SparkSession, tables_dir: str, source: str = KILN) ->
     k = F.col("row_key")
     keys = [K.record_key(k).alias("record_key"), K.partition_path(k).alias("partition_path"), k.alias("rowKey")]
     return per_key.select(*keys, *[F.col("m")[n].alias(n) for n in names])
+
+
+def flat_properties(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One row per property of the JSON objects that devices send.
+
+    Cells with broken JSON are written to the new folder ``quarantine``.
+    """
+    rows, broken = J.flatten(staged(spark, J.read_objects(read_cells(spark, tables_dir)), "json-objects"))
+    broken.write.parquet(quarantine or f"{new_work_dir(spark, 'broken-json')}/cells")
+    return rows
