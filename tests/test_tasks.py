@@ -117,3 +117,20 @@ def test_last_clamped_slice_ends_with_the_range(spark):
     keys = spark.createDataFrame([(source, "2024-01-01 07:00:00")], "source_table string, row_key string").selectExpr("*", "cast(row_key as timestamp_ntz) key_ts")
     assert [str(r.slice_end) for r in T.time_slices(tasks, keys).collect()] == ["2024-01-01 08:00:00"]
     assert [str(r.slice_end) for r in T.time_slices(tasks, keys, clamp=False).collect()] == ["2024-01-01 12:00:00"]
+
+
+def _never(*args, **kwargs):
+    raise AssertionError("keys must not be paired with tasks")
+
+
+def _hour_of_cells(spark):
+    keys = [f"2024-01-01 {hour:02}:00:0{s}" for hour in (0, 6, 23) for s in range(3)]
+    return C.decode_cells(_cells(spark, keys).unionByName(_cells(spark, keys[:2], qualifier="w")))
+
+
+def test_halving_does_not_pair_keys_with_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "keys_in_ranges", _never)
+    task = _task(spark, dt.datetime(2023, 12, 31, 12, tzinfo=UTC), dt.datetime(2024, 1, 1, 12, tzinfo=UTC))
+    fields = spark.createDataFrame([(1, 1, 0, "m", "v"), (2, 1, 1, "m", "w")], FIELDS)
+    got = T.adaptive_slices(task, fields, _hour_of_cells(spark), max_rows=5).orderBy("slice_id").collect()
+    assert [(str(r.slice_start), r.rows) for r in got] == [("2023-12-31 12:00:00", 0), ("2024-01-01 00:00:00", 3), ("2024-01-01 06:00:00", 3)]
