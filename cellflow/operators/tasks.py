@@ -318,11 +318,8 @@ def rows_in_slices(slices: DataFrame, tasks: DataFrame, fields: DataFrame, decod
 def slice_row_counts(tasks: DataFrame, fields: DataFrame, decoded: DataFrame, hours: int = SLICE_HOURS) -> DataFrame:
     """Rows each clamped slice would copy, empty slices included."""
     plan = slice_plan(tasks, hours)
-    b = with_bounds(tasks, hours).select("task_id", "S")
-    keys = selected_task_keys(tasks, fields, decoded).where("is_valid").join(b, "task_id")
-    step = hours * 3600
-    i = F.floor(F.timestamp_diff("SECOND", F.col("S"), K.key_ts(F.col("row_key"))) / F.lit(step)).cast("int")
-    counts = keys.groupBy("task_id", i.alias("slice_id")).agg(F.count(F.lit(1)).alias("rows"))
+    slices = plan.select("task_id", F.col("slice_id").alias("slice"), F.col("slice_start").alias("start"), F.col("clamped_end").alias("stop"))
+    counts = rows_in_slices(slices, tasks, fields, decoded).withColumnRenamed("slice", "slice_id")
     return plan.join(counts, ["task_id", "slice_id"], "left").select(
         "task_id", "slice_id", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )

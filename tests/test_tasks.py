@@ -134,3 +134,11 @@ def test_halving_does_not_pair_keys_with_tasks(spark, monkeypatch):
     fields = spark.createDataFrame([(1, 1, 0, "m", "v"), (2, 1, 1, "m", "w")], FIELDS)
     got = T.adaptive_slices(task, fields, _hour_of_cells(spark), max_rows=5).orderBy("slice_id").collect()
     assert [(str(r.slice_start), r.rows) for r in got] == [("2023-12-31 12:00:00", 0), ("2024-01-01 00:00:00", 3), ("2024-01-01 06:00:00", 3)]
+
+
+def test_slice_counts_do_not_pair_keys_with_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "keys_in_ranges", _never)
+    task = _task(spark, dt.datetime(2023, 12, 31, 21, tzinfo=UTC), dt.datetime(2024, 1, 1, 6, 0, 2, tzinfo=UTC))
+    fields = spark.createDataFrame([(1, 1, 0, "m", "v"), (2, 1, 1, "m", "w")], FIELDS)
+    got = {r.slice_id: r.rows for r in T.slice_row_counts(task, fields, _hour_of_cells(spark)).collect()}
+    assert got == {0: 3, 1: 2}
