@@ -47,3 +47,10 @@ def test_despiking_shuffles_no_readings_per_task(tables):
     out = S.despike(signal_jobs.task_readings(tasks, fields, cells, 14), ["task_id", *S.SERIES])
     assert not shuffled_by(out, "task_id", "_?period") and not shuffled_by(out, "task_id", "k")
     assert out.count() == 600
+
+
+def test_changed_rows_are_not_shuffled_per_task(tables):
+    cells, tasks, fields = tables
+    rows, _ = X.changed_rows(cells, tasks, fields, 1)
+    assert not shuffled_by(rows, "task_id", "k")
+    assert rows.count() == 600
