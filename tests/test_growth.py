@@ -54,3 +54,8 @@ def test_changed_rows_are_not_shuffled_per_task(tables):
     rows, _ = X.changed_rows(cells, tasks, fields, 1)
     assert not shuffled_by(rows, "task_id", "k")
     assert rows.count() == 600
+
+
+def test_written_rows_are_not_shuffled_per_source(tables):
+    cells, tasks, fields = tables
+    assert not shuffled_by(X.mixed_source_rows(cells, tasks, fields), "target_table", "k", "source_table")
