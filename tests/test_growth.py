@@ -59,3 +59,23 @@ def test_changed_rows_are_not_shuffled_per_task(tables):
 def test_written_rows_are_not_shuffled_per_source(tables):
     cells, tasks, fields = tables
     assert not shuffled_by(X.mixed_source_rows(cells, tasks, fields), "target_table", "k", "source_table")
+
+
+def _coverage(cells, tasks, fields):
+    events = cells.sparkSession.createDataFrame([(1, "a", 2)], "task_id long, task_uuid string, execute_state int")
+    return A.migration_coverage(cells, tasks, fields, events)
+
+
+def _families(cells, tasks, fields):
+    return C.list_families(cells.select("source_table", "family"), cells)
+
+
+GROUPED = {
+    "migration_coverage": _coverage,
+}
+
+
+@pytest.mark.parametrize("name", GROUPED)
+def test_more_cells_take_more_tasks(tables, monkeypatch, name):
+    monkeypatch.setattr(C, "TASK_CELLS", 3)
+    assert any(keys.endswith(", 100") for keys in shuffles(GROUPED[name](*tables)))
