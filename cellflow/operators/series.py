@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8
+from cellflow.operators.cells import grouping_tasks
 from cellflow.operators.signals import SERIES
 
 SERIES_DAY = (*SERIES, "day")
@@ -26,7 +27,8 @@ def newest_texts(cells: DataFrame) -> DataFrame:
     The cells are shuffled once, by series and day, and stay there for later work on days.
     """
     text = cells.select(*SERIES, decode_utf8(F.col("row_key")).alias("row_key"), "version", decode_utf8(F.col("cell_value")).alias("text"))
-    by_day = text.where(K.is_valid_key(F.col("row_key"))).withColumn("day", day_of("row_key")).repartition(*SERIES_DAY)
+    by_day = text.where(K.is_valid_key(F.col("row_key"))).withColumn("day", day_of("row_key"))
+    by_day = by_day.repartition(grouping_tasks(cells), *SERIES_DAY)
     return by_day.groupBy(*SERIES_DAY, "row_key").agg(F.max_by("text", "version").alias("text"))
 
 

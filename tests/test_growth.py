@@ -73,6 +73,7 @@ def _families(cells, tasks, fields):
 GROUPED = {
     "migration_coverage": _coverage,
     "hourly_series": lambda cells, *_: S.hourly_statistics(S.cell_readings(cells)),
+    "value_periods": lambda cells, *_: P.value_periods(cells),
 }
 
 
