@@ -74,6 +74,7 @@ GROUPED = {
     "migration_coverage": _coverage,
     "hourly_series": lambda cells, *_: S.hourly_statistics(S.cell_readings(cells)),
     "value_periods": lambda cells, *_: P.value_periods(cells),
+    "despiking": lambda cells, *_: S.despike(S.cell_readings(cells, 14), S.SERIES),
 }
 
 
