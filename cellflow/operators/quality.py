@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8, invalid_byte_count, is_utf8, numeric_value, simple_lower
-from cellflow.operators.cells import CELL_COORDINATE
+from cellflow.operators.cells import CELL_COORDINATE, by_row, grouping_tasks
 
 CELL_KEY = ("source_table", "row_key", "family", "qualifier")
 CLASH_NAMES = ("rowkey", "record_key", "partition_path")
@@ -26,10 +26,12 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
 
 def valid_text_cells(cells: DataFrame) -> DataFrame:
     """Distinct cells with a valid key, key and value decoded, plus ``key_ts``."""
-    decoded = distinct_cells(cells).withColumns(
+    decoded = cells.withColumns(
         {"row_key": decode_utf8(F.col("row_key")), "cell_value": decode_utf8(F.col("cell_value"))}
     )
-    return decoded.withColumn("key_ts", K.key_ts(F.col("row_key"))).where(F.col("key_ts").isNotNull())
+    valid = decoded.withColumn("key_ts", K.key_ts(F.col("row_key"))).where(F.col("key_ts").isNotNull())
+    # Valid keys are ASCII, so equal texts are equal keys. Later groups of a row's cells stay where they are.
+    return distinct_cells(valid.repartition(grouping_tasks(cells), "source_table", "row_key"))
 
 
 def bad_key_report(cells: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def invalid_utf8_cells(cells: DataFrame) -> DataFrame:
 def duplicate_cells(cells: DataFrame) -> DataFrame:
     """Cell coordinates exported more than once, with the number of copies."""
     return (
-        cells.groupBy(*CELL_COORDINATE)
+        by_row(cells.select(*CELL_COORDINATE))
+        .groupBy(*CELL_COORDINATE)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

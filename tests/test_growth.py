@@ -76,6 +76,7 @@ GROUPED = {
     "value_periods": lambda cells, *_: P.value_periods(cells),
     "despiking": lambda cells, *_: S.despike(S.cell_readings(cells, 14), S.SERIES),
     "align_sources": lambda cells, *_: P.last_known(cells.selectExpr("cast(row_key as string) row_key"), S.cell_readings(cells)),
+    "late_corrections": lambda cells, *_: Q.late_corrections(cells),
 }
 
 
