@@ -252,7 +252,8 @@ def load_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """
     out = out_dir or new_work_dir(spark, "cells")
     text_key = decode_utf8(F.col("row_key"))
-    marked = read_cells(spark, tables_dir).withColumns({"_k": text_key, "_reason": K.bad_key_reason(F.col("row_key"), text_key)})
+    cells = C.by_row(read_cells(spark, tables_dir))
+    marked = cells.withColumns({"_k": text_key, "_reason": K.bad_key_reason(F.col("row_key"), text_key)})
     clean = marked.where(F.col("_reason").isNull()).dropDuplicates(list(C.CELL_COORDINATE)).select(
         "source_table",
         F.col("_k").alias("row_key"),

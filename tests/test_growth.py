@@ -85,3 +85,11 @@ GROUPED = {
 def test_more_cells_take_more_tasks(tables, monkeypatch, name):
     monkeypatch.setattr(C, "TASK_CELLS", 3)
     assert any(keys.endswith(", 100") for keys in shuffles(GROUPED[name](*tables)))
+
+
+def test_loading_groups_more_cells_in_more_tasks(spark, tables, monkeypatch, scratch):
+    counted = []
+    monkeypatch.setattr(C, "grouping_tasks", lambda cells: counted.append(cells.count()) or 4)
+    tables[0].write.parquet(f"{scratch}/cell_dump.parquet")
+    assert cell_jobs.load_cells(spark, scratch, f"{scratch}/out").count() == 300
+    assert counted == [300]
