@@ -78,6 +78,7 @@ GROUPED = {
     "align_sources": lambda cells, *_: P.last_known(cells.selectExpr("cast(row_key as string) row_key"), S.cell_readings(cells)),
     "late_corrections": lambda cells, *_: Q.late_corrections(cells),
     "duplicate_cells": lambda cells, *_: Q.duplicate_cells(cells),
+    "list_families": _families,
 }
 
 
