@@ -79,6 +79,7 @@ GROUPED = {
     "late_corrections": lambda cells, *_: Q.late_corrections(cells),
     "duplicate_cells": lambda cells, *_: Q.duplicate_cells(cells),
     "list_families": _families,
+    "source_table_activity": lambda cells, *_: Q.source_table_activity(cells),
 }
 
 
