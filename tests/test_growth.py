@@ -80,6 +80,7 @@ GROUPED = {
     "duplicate_cells": lambda cells, *_: Q.duplicate_cells(cells),
     "list_families": _families,
     "source_table_activity": lambda cells, *_: Q.source_table_activity(cells),
+    "spike_model": lambda cells, *_: S.learn_ranges(S.cell_readings(cells), S.SERIES),
 }
 
 
