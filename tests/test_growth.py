@@ -11,6 +11,7 @@ from cellflow.operators import extracts as X
 from cellflow.operators import quality as Q
 from cellflow.operators import series as P
 from cellflow.operators import signals as S
+from cellflow.operators import tasks as T
 from cellflow.plans import cell_jobs, signal_jobs
 
 UTC = dt.timezone.utc
@@ -61,6 +62,14 @@ def test_written_rows_are_not_shuffled_per_source(tables):
     assert not shuffled_by(X.mixed_source_rows(cells, tasks, fields), "target_table", "k", "source_table")
 
 
+def test_a_key_costs_no_time_arithmetic_per_slice(tables):
+    cells, tasks, _ = tables
+    out = T.time_slices(tasks, Q.valid_keys(cells))
+    paired, _, _ = out._jdf.queryExecution().optimizedPlan().toString().partition("Join")
+    assert "timestamp" not in paired
+    assert out.count() == 600
+
+
 def _coverage(cells, tasks, fields):
     events = cells.sparkSession.createDataFrame([(1, "a", 2)], "task_id long, task_uuid string, execute_state int")
     return A.migration_coverage(cells, tasks, fields, events)
