@@ -93,6 +93,16 @@ GROUPED = {
 }
 
 
+def sorts_to_join(df):
+    return "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_readings_are_not_sorted_to_meet_their_reviews(tables):
+    flagged = S.despike(S.cell_readings(tables[0], 14), S.SERIES)
+    reviews = flagged.select(*S.SERIES, "row_key", "version", "is_spike")
+    assert not sorts_to_join(S.detection_scores(flagged, reviews))
+
+
 @pytest.mark.parametrize("name", GROUPED)
 def test_more_cells_take_more_tasks(tables, monkeypatch, name):
     monkeypatch.setattr(C, "TASK_CELLS", 3)
