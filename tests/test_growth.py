@@ -103,6 +103,12 @@ def test_readings_are_not_sorted_to_meet_their_reviews(tables):
     assert not sorts_to_join(S.detection_scores(flagged, reviews))
 
 
+def test_a_series_is_not_gathered_to_meet_its_range(tables):
+    readings = S.cell_readings(tables[0])
+    ranges = S.learn_ranges(readings, S.SERIES)
+    assert not sorts_to_join(S.flag_spikes(readings, ranges, S.SERIES))
+
+
 @pytest.mark.parametrize("name", GROUPED)
 def test_more_cells_take_more_tasks(tables, monkeypatch, name):
     monkeypatch.setattr(C, "TASK_CELLS", 3)
