@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8
-from cellflow.operators.cells import grouping_tasks
+from cellflow.operators.cells import grouping_tasks, tasks_for
 from cellflow.operators.signals import SERIES
 
 SERIES_DAY = (*SERIES, "day")
@@ -84,9 +84,11 @@ def last_known(moments: DataFrame, readings: DataFrame) -> DataFrame:
 
     ``readings`` has the series, ``row_key`` and ``value``. A series without a reading by then gives no row.
     Every day starts with the last reading of the days before it, so only keys of one day are put in order.
+    ``readings`` are read several times, so they should be stored.
     """
     moments = moments.select("row_key").distinct().withColumn("day", day_of("row_key"))
-    end = moments.agg(F.max("day")).first()[0]
+    end, asked_for = moments.agg(F.max("day"), F.count(F.lit(1))).first()
+    held, series = readings.agg(F.count(F.lit(1)), F.count_distinct(*SERIES)).first()
     found = readings.select(*SERIES, day_of("row_key").alias("day"), "row_key", F.struct(F.col("row_key").alias("read_at"), "value").alias("reading"))
     found = found.where(F.col("day") <= F.lit(end).cast("string"))
 
@@ -99,6 +101,7 @@ def last_known(moments: DataFrame, readings: DataFrame) -> DataFrame:
 
     asked = carried.unionByName(opening).join(moments, "day").withColumn("_asked", F.lit(True))
     both = asked.unionByName(found, allowMissingColumns=True)
+    both = both.repartition(tasks_for(readings.sparkSession, held + asked_for * series), *SERIES_DAY)
     # Readings and moments of the same second are peers, so a moment sees the reading of its own second.
     by_now = Window.partitionBy(*SERIES_DAY).orderBy("row_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     known = both.withColumn("_known", F.last("reading", ignorenulls=True).over(by_now)).where("_asked")

@@ -109,6 +109,13 @@ def test_a_series_is_not_gathered_to_meet_its_range(tables):
     assert not sorts_to_join(S.flag_spikes(readings, ranges, S.SERIES))
 
 
+def test_more_moments_take_more_tasks(tables, monkeypatch):
+    monkeypatch.setattr(C, "TASK_CELLS", 3)
+    moments = tables[0].selectExpr("cast(row_key as string) row_key")
+    # 300 readings of one series and as many moments to look them up.
+    assert any(keys.endswith(", 200") for keys in shuffles(P.last_known(moments, S.cell_readings(tables[0]))))
+
+
 @pytest.mark.parametrize("name", GROUPED)
 def test_more_cells_take_more_tasks(tables, monkeypatch, name):
     monkeypatch.setattr(C, "TASK_CELLS", 3)
