@@ -134,7 +134,18 @@ def test_rerun_adds_no_quarantined_cells_and_leaves_no_folders(spark, scratch):
     B.run_tasks(_cells(spark), tasks, fields, scratch)
     bad = spark.read.parquet(B.quarantine_path(scratch)).collect()
     assert [(bytes(r.row_key), bytes(r.cell_value), r.task_id) for r in bad] == [(b"2024-01-01 01:00:00#x", b"bad", 1)]
-    assert not [f for f in os.listdir(shared) if f.startswith(("picked-cells", "task-plan", "run-ids"))]
+    assert not [f for f in os.listdir(shared) if f.startswith(("picked-cells", "picked-rows", "bad-cells", "task-plan", "run-ids"))]
+
+
+def test_a_row_is_stored_once_for_all_tasks_that_copy_it(spark, scratch, monkeypatch):
+    tasks, fields = _config(spark, [(1, "t", None), (2, "t", None), (3, "t", "Asia/Tashkent")], [(i, "m", "value") for i in (1, 2, 3)])
+    stored, write = [], B._write_targets
+    monkeypatch.setattr(B, "_write_targets", lambda rows, *rest: stored.append(rows.count()) or write(rows, *rest))
+    report = B.run_tasks(_cells(spark), tasks, fields, scratch, count_new=True).orderBy("task_id").collect()
+    assert stored == [3]
+    assert [(r.rows_written, r.rows_inserted, r.rows_replaced) for r in report] == [(2, 2, 0), (2, 0, 2), (2, 1, 1)]
+    rows = sorted((r.rowKey, r.value) for r in read_keyed(spark, f"{scratch}/ods/t").collect())
+    assert rows == [("2024-01-01 00:00:00", "2"), ("2024-01-01 05:59:59", "\ufffd7"), ("2024-01-01 06:00:00", "9")]
 
 
 def test_any_qualifier_can_be_a_column(spark, scratch):
