@@ -14,7 +14,7 @@ from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8
 from cellflow.operators import runs as R
 from cellflow.operators import tasks as T
-from cellflow.operators.cells import grouping_tasks
+from cellflow.operators.cells import gather, grouping_tasks
 
 FIELD = ("source_table", "family", "qualifier")
 TARGET = ("target_datasource", "target_table")
@@ -44,7 +44,7 @@ def migration_coverage(cells: DataFrame, tasks: DataFrame, fields: DataFrame, ev
         .agg(F.collect_set(F.struct("lo", "hi")).alias("_spans"))
     )
     keys = cells.select(*FIELD, decode_utf8(F.col("row_key")).alias("k")).where(K.is_valid_key(F.col("k")))
-    keys = keys.withColumn("day", F.substring("k", 1, 10)).repartition(grouping_tasks(cells), *FIELD, "day").distinct()
+    keys = gather(keys.withColumn("day", F.substring("k", 1, 10)), grouping_tasks(cells), *FIELD, "day").distinct()
     met = keys.join(T.range_side(spans), [*FIELD, "day"], "left")
     covered = F.exists("_spans", lambda s: (F.col("k") >= s["lo"]) & (F.col("k") < s["hi"]))
     marked = met.select(*FIELD, F.substring("k", 1, 7).alias("month"), "k", F.coalesce(covered, F.lit(False)).alias("_copied"))

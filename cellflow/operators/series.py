@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8
-from cellflow.operators.cells import grouping_tasks, tasks_for
+from cellflow.operators.cells import gather, grouping_tasks, tasks_for
 from cellflow.operators.signals import SERIES
 
 SERIES_DAY = (*SERIES, "day")
@@ -28,7 +28,7 @@ def newest_texts(cells: DataFrame) -> DataFrame:
     """
     text = cells.select(*SERIES, decode_utf8(F.col("row_key")).alias("row_key"), "version", decode_utf8(F.col("cell_value")).alias("text"))
     by_day = text.where(K.is_valid_key(F.col("row_key"))).withColumn("day", day_of("row_key"))
-    by_day = by_day.repartition(grouping_tasks(cells), *SERIES_DAY)
+    by_day = gather(by_day, grouping_tasks(cells), *SERIES_DAY)
     return by_day.groupBy(*SERIES_DAY, "row_key").agg(F.max_by("text", "version").alias("text"))
 
 
@@ -101,7 +101,7 @@ def last_known(moments: DataFrame, readings: DataFrame) -> DataFrame:
 
     asked = carried.unionByName(opening).join(moments, "day").withColumn("_asked", F.lit(True))
     both = asked.unionByName(found, allowMissingColumns=True)
-    both = both.repartition(tasks_for(readings.sparkSession, held + asked_for * series), *SERIES_DAY)
+    both = gather(both, tasks_for(readings.sparkSession, held + asked_for * series), *SERIES_DAY)
     # Readings and moments of the same second are peers, so a moment sees the reading of its own second.
     by_now = Window.partitionBy(*SERIES_DAY).orderBy("row_key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     known = both.withColumn("_known", F.last("reading", ignorenulls=True).over(by_now)).where("_asked")

@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellflow.operators import audits as A
 from cellflow.operators import cells as C
@@ -122,6 +123,23 @@ def test_more_cells_take_more_tasks(tables, monkeypatch, name):
     assert any(keys.endswith(", 100") for keys in shuffles(GROUPED[name](*tables)))
 
 
+@pytest.mark.parametrize("name", ["migration_coverage", "hourly_series", "value_periods", "despiking", "align_sources", "spike_model"])
+def test_no_reading_task_sorts_its_cells_for_very_many_tasks(tables, monkeypatch, name):
+    monkeypatch.setattr(C, "TASK_CELLS", 1)
+    plan = GROUPED[name](*tables)._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", plan)]
+    # The plan shows the last shuffle first: one task or more for each of 300 cells, which come from 200 tasks.
+    assert tasks and all(n >= 300 for n in tasks[::2]) and set(tasks[1::2]) == {200}
+
+
+def test_rows_that_pass_through_other_tasks_stay_whole_and_together(spark):
+    rows = spark.range(900).selectExpr("id", "id % 100 as place", "if(id % 7 = 0, null, id % 3) as part")
+    out = C.gather(rows, 201, "place", "part").withColumn("task", F.spark_partition_id())
+    assert out.columns == ["id", "place", "part", "task"]
+    assert sorted(r.id for r in out.select("id").collect()) == list(range(900))
+    assert out.groupBy("place", "part").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count() == 0
+
+
 def test_loading_groups_more_cells_in_more_tasks(spark, tables, monkeypatch, scratch):
     counted = []
     monkeypatch.setattr(C, "grouping_tasks", lambda cells: counted.append(cells.count()) or 4)
