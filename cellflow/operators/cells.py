@@ -57,7 +57,7 @@ def gather(rows: DataFrame, tasks: int, *place: str) -> DataFrame:
 
 def by_row(cells: DataFrame) -> DataFrame:
     """``cells`` shuffled so that those of one source row lie together, ready to be grouped or made distinct."""
-    return cells.repartition(grouping_tasks(cells), "source_table", "row_key")
+    return gather(cells, grouping_tasks(cells), "source_table", "row_key")
 
 
 def range_scan(cells: DataFrame, source: str, start: str, stop: str) -> DataFrame:
