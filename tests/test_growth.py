@@ -123,7 +123,7 @@ def test_more_cells_take_more_tasks(tables, monkeypatch, name):
     assert any(keys.endswith(", 100") for keys in shuffles(GROUPED[name](*tables)))
 
 
-@pytest.mark.parametrize("name", ["migration_coverage", "hourly_series", "value_periods", "despiking", "align_sources", "spike_model", "duplicate_cells"])
+@pytest.mark.parametrize("name", ["migration_coverage", "hourly_series", "value_periods", "despiking", "align_sources", "spike_model", "duplicate_cells", "list_families"])
 def test_no_reading_task_sorts_its_cells_for_very_many_tasks(tables, monkeypatch, name):
     monkeypatch.setattr(C, "TASK_CELLS", 1)
     plan = GROUPED[name](*tables)._jdf.queryExecution().executedPlan().toString()
