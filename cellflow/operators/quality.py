@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions import keys as K
 from cellflow.functions.text import decode_utf8, invalid_byte_count, is_utf8, numeric_value, simple_lower
-from cellflow.operators.cells import CELL_COORDINATE, by_row, grouping_tasks
+from cellflow.operators.cells import CELL_COORDINATE, by_row, gather, grouping_tasks
 
 CELL_KEY = ("source_table", "row_key", "family", "qualifier")
 CLASH_NAMES = ("rowkey", "record_key", "partition_path")
@@ -31,7 +31,7 @@ def valid_text_cells(cells: DataFrame) -> DataFrame:
     )
     valid = decoded.withColumn("key_ts", K.key_ts(F.col("row_key"))).where(F.col("key_ts").isNotNull())
     # Valid keys are ASCII, so equal texts are equal keys. Later groups of a row's cells stay where they are.
-    return distinct_cells(valid.repartition(grouping_tasks(cells), "source_table", "row_key"))
+    return distinct_cells(gather(valid, grouping_tasks(cells), "source_table", "row_key"))
 
 
 def bad_key_report(cells: DataFrame) -> DataFrame:
